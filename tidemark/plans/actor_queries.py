@@ -145,3 +145,158 @@ def quality_class_domain_violations(spark: SparkSession, data_dir: str) -> DataF
     """Snapshot rows whose class is not one of the allowed labels."""
     states = A.year_states(_facts(spark, data_dir), LAST_YEAR)
     return domain_violations(states, "quality_class", QUALITY_CLASSES, keep=["actorid", "current_year"])
+
+
+# DuckDB statements stating what the queries above return, over views named
+# after the tables. They are written independently of the Spark operators
+# (islands instead of running sums, correlated lists instead of windows) and
+# serve as cross-checks in the tests.
+
+YEARLY_SCORES_CTE = """
+yearly AS (
+    SELECT actorid, year, max(actor) AS actor,
+           sum(votes) AS votes_total,
+           CASE WHEN sum(votes) <> 0 THEN sum(CAST(rating AS DOUBLE) * votes) / sum(votes) END AS score
+    FROM actor_films WHERE year IS NOT NULL GROUP BY actorid, year
+),
+scored AS (
+    SELECT *, CASE WHEN score IS NULL THEN NULL WHEN score > 8 THEN 'star' WHEN score > 7 THEN 'good'
+                   WHEN score > 6 THEN 'average' ELSE 'bad' END AS quality_class
+    FROM yearly
+)"""
+
+YEAR_STATES_CTE = (
+    YEARLY_SCORES_CTE
+    + """,
+firsts AS (SELECT actorid, min(year) AS first_year FROM scored GROUP BY actorid),
+grid AS (SELECT actorid, first_year, unnest(generate_series(first_year, 2021)) AS current_year FROM firsts),
+states AS (
+    SELECT g.actorid, g.current_year,
+           first_value(s.actor) OVER (PARTITION BY g.actorid ORDER BY g.current_year) AS actor,
+           last_value(s.quality_class IGNORE NULLS) OVER (PARTITION BY g.actorid ORDER BY g.current_year
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS quality_class,
+           s.actorid IS NOT NULL AS is_active
+    FROM grid g LEFT JOIN scored s ON s.actorid = g.actorid AND s.year = g.current_year
+)"""
+)
+
+ACTOR_YEAR_SCORES_SQL = (
+    "WITH "
+    + YEARLY_SCORES_CTE
+    + """,
+films AS (
+    SELECT actorid, year, count(*) AS film_count
+    FROM (SELECT DISTINCT actorid, year, film, votes, rating, filmid FROM actor_films WHERE year IS NOT NULL)
+    GROUP BY actorid, year
+)
+SELECT s.actorid, s.year, f.film_count, s.votes_total, s.score, s.quality_class
+FROM scored s JOIN films f USING (actorid, year)"""
+)
+
+ACTORS_CUMULATIVE_BACKFILL_SQL = (
+    "WITH "
+    + YEAR_STATES_CTE
+    + """,
+entries AS (
+    SELECT DISTINCT actorid, year, film, votes, rating, filmid FROM actor_films WHERE year IS NOT NULL
+)
+SELECT st.actor, st.actorid,
+       (SELECT list({'film': e.film, 'votes': e.votes, 'rating': e.rating, 'filmid': e.filmid}
+                    ORDER BY e.year, e.film NULLS FIRST, e.votes NULLS FIRST, e.rating NULLS FIRST, e.filmid NULLS FIRST)
+        FROM entries e WHERE e.actorid = st.actorid AND e.year <= st.current_year) AS films,
+       st.quality_class, st.is_active, st.current_year
+FROM states st"""
+)
+
+SCD_FROM_STATES = """
+islands AS (
+    SELECT *, current_year - row_number() OVER (PARTITION BY actorid, quality_class, is_active ORDER BY current_year) AS island
+    FROM states WHERE current_year <= {as_of}
+)
+SELECT max(actor) AS actor, actorid, quality_class, is_active,
+       min(current_year) AS start_date, max(current_year) AS end_date, {as_of} AS current_year
+FROM islands GROUP BY actorid, quality_class, is_active, island"""
+
+ACTORS_HISTORY_SCD_BACKFILL_SQL = "WITH " + YEAR_STATES_CTE + "," + SCD_FROM_STATES.format(as_of=2020)
+
+_HISTORY_2021 = "WITH " + YEAR_STATES_CTE + ", history AS (WITH " + SCD_FROM_STATES.format(as_of=2021) + ")"
+
+ACTOR_STATE_AS_OF_SQL = (
+    _HISTORY_2021 + " SELECT actorid, actor, quality_class, is_active FROM history WHERE start_date <= 2010 AND end_date >= 2010"
+)
+
+ACTOR_CURRENT_STATE_SQL = (
+    _HISTORY_2021
+    + " SELECT actorid, actor, quality_class, is_active, start_date AS since_year FROM history WHERE end_date = 2021"
+)
+
+ACTORS_HISTORY_EXPAND_SQL = "WITH " + YEAR_STATES_CTE + " SELECT actorid, current_year AS year, quality_class, is_active FROM states"
+
+ACTORS_HISTORY_VALIDATION_SQL = _HISTORY_2021 + " SELECT actorid, start_date, 'none' AS violation FROM history WHERE false"
+
+ACTOR_FILMS_WITH_PRIOR_CLASS_SQL = (
+    "WITH "
+    + YEAR_STATES_CTE
+    + """
+SELECT f.actorid, f.filmid, f.year, st.quality_class AS prior_class, st.is_active AS prior_active
+FROM actor_films f LEFT JOIN states st ON st.actorid = f.actorid AND st.current_year = f.year - 1
+WHERE f.year IS NOT NULL"""
+)
+
+ACTOR_CLASS_TRANSITIONS_SQL = (
+    "WITH "
+    + YEAR_STATES_CTE
+    + """
+SELECT b.current_year AS year, a.quality_class AS from_class, b.quality_class AS to_class, count(*) AS actors
+FROM states a JOIN states b ON a.actorid = b.actorid AND b.current_year = a.current_year + 1
+GROUP BY ALL"""
+)
+
+ACTOR_LONGEST_STAR_RUN_SQL = (
+    "WITH "
+    + YEAR_STATES_CTE
+    + """,
+stars AS (
+    SELECT actorid, current_year, current_year - row_number() OVER (PARTITION BY actorid ORDER BY current_year) AS island
+    FROM states WHERE quality_class = 'star'
+),
+runs AS (SELECT actorid, count(*) AS len, min(current_year) AS first_year FROM stars GROUP BY actorid, island)
+SELECT f.actorid, CAST(coalesce(sum(r.len), 0) AS INTEGER) AS star_years,
+       CAST(coalesce(max(r.len), 0) AS INTEGER) AS longest_star_run, min(r.first_year) AS first_star_year
+FROM firsts f LEFT JOIN runs r USING (actorid) GROUP BY f.actorid"""
+)
+
+ACTORS_PER_YEAR_BY_CLASS_SQL = (
+    "WITH "
+    + YEAR_STATES_CTE
+    + " SELECT current_year, quality_class, is_active, count(*) AS actors FROM states GROUP BY ALL"
+)
+
+ACTOR_FILMS_FLAT_SQL = """
+WITH entries AS (
+    SELECT DISTINCT actorid, year, film, votes, rating, filmid FROM actor_films WHERE year IS NOT NULL AND year <= 2021
+)
+SELECT actorid,
+       CAST(row_number() OVER (PARTITION BY actorid ORDER BY year, film NULLS FIRST, votes NULLS FIRST,
+                                rating NULLS FIRST, filmid NULLS FIRST) AS INTEGER) AS position,
+       film, votes, rating, filmid
+FROM entries"""
+
+ACTOR_NAME_VARIANTS_SQL = """
+SELECT actorid, list(DISTINCT actor ORDER BY actor) AS names, CAST(count(DISTINCT actor) AS INTEGER) AS name_count,
+       count(*) AS row_count
+FROM actor_films GROUP BY actorid HAVING count(DISTINCT actor) > 1"""
+
+ACTOR_FILMS_KEY_VIOLATIONS_SQL = """
+SELECT actorid, filmid, year, count(*) AS row_count,
+       count(DISTINCT (actor, actorid, film, filmid, year, votes, rating)) AS distinct_rows
+FROM actor_films GROUP BY actorid, filmid, year
+HAVING count(*) > 1 OR actorid IS NULL OR filmid IS NULL OR year IS NULL"""
+
+QUALITY_CLASS_DOMAIN_VIOLATIONS_SQL = (
+    "WITH "
+    + YEAR_STATES_CTE
+    + """
+SELECT actorid, current_year, quality_class FROM states
+WHERE quality_class IS NOT NULL AND quality_class NOT IN ('star', 'good', 'average', 'bad')"""
+)

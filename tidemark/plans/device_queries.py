@@ -76,3 +76,81 @@ def devices_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     browsers = U.browser_lookup(devices).groupBy("device_id").agg(F.count(F.lit(1)).alias("browsers"))
     out = base.join(browsers, "device_id", "left")
     return out.select("device_id", "row_count", "distinct_rows", F.coalesce("browsers", F.lit(0)).cast("long").alias("browsers"))
+
+
+# DuckDB statements stating what the queries above return, over views named
+# after the tables; used as independent cross-checks in the tests.
+
+MATCHED_CTE = """
+matched AS (
+    SELECT DISTINCT e.user_id, d.browser_type, CAST(e.event_time AS DATE) AS activity_date
+    FROM web_events e JOIN devices d ON d.device_id = e.device_id
+    WHERE e.user_id IS NOT NULL AND e.event_time IS NOT NULL AND d.browser_type IS NOT NULL
+)"""
+
+USER_DEVICES_DATELIST_SQL = (
+    "WITH "
+    + MATCHED_CTE
+    + """,
+per_browser AS (
+    SELECT user_id, browser_type, list(activity_date ORDER BY activity_date) AS dates FROM matched GROUP BY ALL
+)
+SELECT user_id, map(list(browser_type ORDER BY browser_type), list(dates ORDER BY browser_type)) AS device_activity_datelist
+FROM per_browser GROUP BY user_id"""
+)
+
+_JANUARY_MASKS = (
+    "WITH "
+    + MATCHED_CTE
+    + """,
+masks AS (
+    SELECT user_id, browser_type, CAST(sum(CAST(pow(2, day(activity_date) - 1) AS BIGINT)) AS BIGINT) AS mask,
+           list(activity_date ORDER BY activity_date) AS dates
+    FROM matched WHERE activity_date BETWEEN DATE '2023-01-01' AND DATE '2023-01-31' GROUP BY ALL
+)"""
+)
+
+USER_DEVICES_DATELIST_INT_SQL = (
+    _JANUARY_MASKS
+    + """
+SELECT user_id, map(list(browser_type ORDER BY browser_type), list(mask ORDER BY browser_type)) AS datelist_int
+FROM masks GROUP BY user_id"""
+)
+
+DATELIST_INT_DECODE_SQL = (
+    _JANUARY_MASKS + " SELECT user_id, browser_type, CAST(len(dates) AS INTEGER) AS active_days, dates AS active_dates FROM masks"
+)
+
+USER_DEVICES_DATELIST_INT_ALL_MONTHS_SQL = (
+    "WITH "
+    + MATCHED_CTE
+    + """
+SELECT user_id, browser_type, CAST(date_trunc('month', activity_date) AS DATE) AS month_start,
+       CAST(sum(CAST(pow(2, day(activity_date) - 1) AS BIGINT)) AS BIGINT) AS mask, CAST(count(*) AS INTEGER) AS active_days
+FROM matched GROUP BY ALL"""
+)
+
+BROWSER_DAILY_ACTIVE_USERS_SQL = (
+    "WITH " + MATCHED_CTE + " SELECT activity_date, browser_type, count(DISTINCT user_id) AS users FROM matched GROUP BY ALL"
+)
+
+USER_DEVICE_COUNTS_SQL = """
+WITH u AS (SELECT DISTINCT user_id, device_id FROM web_events WHERE user_id IS NOT NULL)
+SELECT u.user_id, count(DISTINCT u.device_id) AS devices,
+       count(DISTINCT u.device_id) FILTER (WHERE u.device_id IN (SELECT device_id FROM devices)) AS known_devices,
+       count(DISTINCT d.browser_type) AS browsers
+FROM u LEFT JOIN devices d ON d.device_id = u.device_id
+GROUP BY u.user_id"""
+
+DEVICE_BROWSER_CONFLICTS_SQL = """
+WITH c AS (
+    SELECT device_id, list(DISTINCT browser_type ORDER BY browser_type) AS browsers
+    FROM devices WHERE browser_type IS NOT NULL GROUP BY device_id HAVING count(DISTINCT browser_type) >= 2
+)
+SELECT c.device_id, c.browsers, (SELECT count(*) FROM web_events e WHERE e.device_id = c.device_id) AS event_rows FROM c"""
+
+DEVICES_KEY_VIOLATIONS_SQL = """
+SELECT device_id, count(*) AS row_count,
+       count(DISTINCT (device_id, browser_type, browser_version_major, os_type, device_type)) AS distinct_rows,
+       count(DISTINCT browser_type) AS browsers
+FROM devices GROUP BY device_id HAVING count(*) > 1"""

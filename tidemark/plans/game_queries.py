@@ -31,3 +31,37 @@ def player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game and team: players listed, players who played and points."""
     return games.team_game_totals(_lines(spark, data_dir))
+
+
+# DuckDB statements stating what the queries above return, over views named
+# after the tables; used as independent cross-checks in the tests.
+
+COUNTED_LINES_CTE = """
+counted AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY game_id, team_id, player_id
+                                     ORDER BY pts DESC NULLS LAST, reb DESC NULLS LAST, ast DESC NULLS LAST, min DESC NULLS LAST) AS rn
+        FROM game_details
+    ) WHERE rn = 1
+)"""
+
+GAME_DETAILS_KEY_VIOLATIONS_SQL = """
+SELECT game_id, team_id, player_id, count(*) AS row_count,
+       count(DISTINCT (game_id, team_id, team_abbreviation, team_city, player_id, player_name, start_position, comment,
+                       min, fgm, fga, fg3m, ftm, reb, ast, pts, plus_minus)) AS distinct_rows
+FROM game_details GROUP BY game_id, team_id, player_id
+HAVING count(*) > 1 OR game_id IS NULL OR team_id IS NULL OR player_id IS NULL"""
+
+PLAYER_TOTALS_SQL = (
+    "WITH "
+    + COUNTED_LINES_CTE
+    + " SELECT player_id, count(min) AS games, sum(pts) AS pts, sum(reb) AS reb, sum(ast) AS ast FROM counted GROUP BY player_id"
+)
+
+TEAM_GAME_TOTALS_SQL = (
+    "WITH "
+    + COUNTED_LINES_CTE
+    + """
+SELECT game_id, team_id, count(DISTINCT player_id) AS players, count(min) AS played, sum(pts) AS pts
+FROM counted GROUP BY game_id, team_id"""
+)

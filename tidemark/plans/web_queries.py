@@ -134,3 +134,212 @@ def host_daily_hits_quantiles_approx(spark: SparkSession, data_dir: str) -> Data
 def frequent_urls_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """(host, url) pairs with at least 0.5% of all deduplicated hits."""
     return approx.frequent_urls(_events(spark, data_dir))
+
+
+# DuckDB statements stating what the queries above return, over views named
+# after the tables; used as independent cross-checks in the tests.
+
+KEYS_CTE = """
+keys AS (
+    SELECT host, url, event_time, CAST(event_time AS DATE) AS activity_date, min(user_id) AS visitor
+    FROM web_events WHERE host IS NOT NULL AND event_time IS NOT NULL
+    GROUP BY host, url, event_time
+),
+daily AS (
+    SELECT host, activity_date, count(*) AS hits, count(DISTINCT visitor) AS visitors,
+           count(*) FILTER (WHERE visitor IS NULL) AS anonymous_hits
+    FROM keys GROUP BY host, activity_date
+)"""
+
+ACTIVE_DATES_CTE = """
+active AS (
+    SELECT DISTINCT host, CAST(event_time AS DATE) AS activity_date
+    FROM web_events WHERE host IS NOT NULL AND event_time IS NOT NULL
+)"""
+
+WEB_EVENTS_DEDUP_SQL = """
+SELECT host, url, event_time, min(user_id) AS user_id, count(*) AS copies, min(received_at) AS first_received_at
+FROM web_events WHERE host IS NOT NULL AND event_time IS NOT NULL GROUP BY host, url, event_time"""
+
+URL_DAILY_HITS_SQL = (
+    "WITH "
+    + KEYS_CTE
+    + " SELECT host, url, activity_date, count(*) AS hits, count(DISTINCT visitor) AS visitors FROM keys GROUP BY ALL"
+)
+
+ANONYMOUS_TRAFFIC_SHARE_SQL = (
+    "WITH "
+    + KEYS_CTE
+    + " SELECT host, activity_date, hits, anonymous_hits, anonymous_hits / hits AS anonymous_share FROM daily"
+)
+
+HOST_MONTHLY_TOTALS_SQL = (
+    "WITH "
+    + KEYS_CTE
+    + """
+SELECT d.host, d.month_start, d.hits, d.visitor_days, coalesce(u.unique_visitors, 0) AS unique_visitors, d.active_days
+FROM (SELECT host, CAST(date_trunc('month', activity_date) AS DATE) AS month_start, sum(hits) AS hits,
+             sum(visitors) AS visitor_days, CAST(count(*) AS INTEGER) AS active_days
+      FROM daily GROUP BY ALL) d
+LEFT JOIN (SELECT host, CAST(date_trunc('month', activity_date) AS DATE) AS month_start,
+                  count(DISTINCT visitor) AS unique_visitors FROM keys GROUP BY ALL) u
+USING (host, month_start)"""
+)
+
+HOST_TOP10_MONTHLY_SQL = (
+    "WITH "
+    + KEYS_CTE
+    + """,
+monthly AS (SELECT host, CAST(date_trunc('month', activity_date) AS DATE) AS month_start, count(*) AS hits FROM keys GROUP BY ALL)
+SELECT month_start, CAST(rank AS INTEGER) AS rank, host, hits FROM (
+    SELECT *, row_number() OVER (PARTITION BY month_start ORDER BY hits DESC, host) AS rank FROM monthly
+    WHERE month_start BETWEEN DATE '2023-01-01' AND DATE '2023-03-01'
+) WHERE rank <= 10"""
+)
+
+_MONTHLY_GRID = """
+values_ AS (
+    SELECT host, activity_date, 'hit_array' AS metric_name, hits AS value FROM daily
+    UNION ALL SELECT host, activity_date, 'unique_visitor', visitors FROM daily
+),
+positive AS (
+    SELECT *, CAST(date_trunc('month', activity_date) AS DATE) AS month_start FROM values_
+    WHERE value > 0 AND activity_date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'
+)"""
+
+HOST_ACTIVITY_REDUCED_BACKFILL_SQL = (
+    "WITH "
+    + KEYS_CTE
+    + ","
+    + _MONTHLY_GRID
+    + """,
+rows_ AS (SELECT DISTINCT host, month_start, metric_name FROM positive),
+cells AS (
+    SELECT r.host, r.month_start, r.metric_name, CAST(unnest(generate_series(r.month_start, last_day(r.month_start), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM rows_ r
+)
+SELECT c.host, c.month_start, c.metric_name, list(CAST(coalesce(p.value, 0) AS INTEGER) ORDER BY c.day) AS metric_array
+FROM cells c LEFT JOIN positive p ON p.host = c.host AND p.metric_name = c.metric_name AND p.activity_date = c.day
+GROUP BY c.host, c.month_start, c.metric_name"""
+)
+
+HOST_ACTIVITY_REDUCED_BACKFILL_SKIP_SQL = (
+    "WITH "
+    + KEYS_CTE
+    + ","
+    + _MONTHLY_GRID
+    + """
+SELECT host, month_start, metric_name,
+       list_concat(list_transform(range(CAST(min(day(activity_date)) - 1 AS BIGINT)), lambda x: 0),
+                   list(CAST(value AS INTEGER) ORDER BY activity_date)) AS metric_array
+FROM positive GROUP BY host, month_start, metric_name"""
+)
+
+HOST_ACTIVITY_REDUCED_DAILY_VIEW_SQL = (
+    "WITH "
+    + KEYS_CTE
+    + """
+SELECT host, activity_date, CAST(hits AS INTEGER) AS hits, CAST(visitors AS INTEGER) AS visitors FROM daily
+WHERE activity_date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'"""
+)
+
+HOSTS_CUMULATED_BACKFILL_SQL = (
+    "WITH "
+    + ACTIVE_DATES_CTE
+    + """,
+bounded AS (SELECT * FROM active WHERE activity_date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'),
+firsts AS (SELECT host, min(activity_date) AS first_date FROM bounded GROUP BY host),
+grid AS (SELECT host, CAST(unnest(generate_series(first_date, DATE '2023-03-31', INTERVAL 1 DAY)) AS DATE) AS cur_date FROM firsts)
+SELECT g.host, list(b.activity_date ORDER BY b.activity_date) AS host_activity_datelist, g.cur_date
+FROM grid g JOIN bounded b ON b.host = g.host AND b.activity_date <= g.cur_date
+GROUP BY g.host, g.cur_date"""
+)
+
+HOST_ACTIVITY_BITMASK_SQL = (
+    "WITH "
+    + ACTIVE_DATES_CTE
+    + """
+SELECT host, CAST(date_trunc('month', activity_date) AS DATE) AS month_start,
+       CAST(sum(CAST(pow(2, day(activity_date) - 1) AS BIGINT)) AS BIGINT) AS mask, CAST(count(*) AS INTEGER) AS active_days
+FROM active GROUP BY ALL"""
+)
+
+HOST_FIRST_LAST_SEEN_SQL = (
+    "WITH "
+    + ACTIVE_DATES_CTE
+    + """
+SELECT host, min(activity_date) AS first_active_date, max(activity_date) AS last_active_date,
+       CAST(count(*) AS INTEGER) AS active_days,
+       CAST(date_diff('day', min(activity_date), max(activity_date)) + 1 - count(*) AS INTEGER) AS quiet_days
+FROM active GROUP BY host"""
+)
+
+HOST_ACTIVE_STREAK_SQL = (
+    "WITH "
+    + ACTIVE_DATES_CTE
+    + """,
+upto AS (SELECT * FROM active WHERE activity_date <= DATE '2023-03-31'),
+isl AS (SELECT host, activity_date, activity_date - CAST(row_number() OVER (PARTITION BY host ORDER BY activity_date) AS INTEGER) AS island FROM upto),
+runs AS (SELECT host, count(*) AS len, max(activity_date) AS run_end FROM isl GROUP BY host, island)
+SELECT host, CAST(coalesce(max(len) FILTER (WHERE run_end = DATE '2023-03-31'), 0) AS INTEGER) AS current_streak,
+       CAST(max(len) AS INTEGER) AS longest_streak, max(run_end) AS last_active_date
+FROM runs GROUP BY host"""
+)
+
+USER_FIRST_LAST_SEEN_SQL = """
+SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen,
+       CAST(count(DISTINCT CAST(event_time AS DATE)) AS INTEGER) AS active_days, count(*) AS event_rows
+FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY user_id"""
+
+DAILY_WEEKLY_MONTHLY_ACTIVE_USERS_SQL = """
+WITH ua AS (
+    SELECT DISTINCT user_id, CAST(event_time AS DATE) AS d FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+),
+cal AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2023-03-31', INTERVAL 1 DAY)) AS DATE) AS activity_date)
+SELECT c.activity_date,
+       count(DISTINCT ua.user_id) FILTER (WHERE ua.d = c.activity_date) AS dau,
+       count(DISTINCT ua.user_id) FILTER (WHERE ua.d > c.activity_date - 7) AS wau,
+       count(DISTINCT ua.user_id) AS mau
+FROM cal c LEFT JOIN ua ON ua.d <= c.activity_date AND ua.d > c.activity_date - 28
+GROUP BY c.activity_date"""
+
+USER_MONTHLY_RETENTION_SQL = """
+WITH um AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('month', event_time) AS DATE) AS m
+    FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+),
+cohort AS (SELECT user_id, min(m) AS cohort_month FROM um GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohort GROUP BY cohort_month)
+SELECT c.cohort_month, um.m AS activity_month, s.cohort_users, count(*) AS active_users
+FROM cohort c JOIN um USING (user_id) JOIN sizes s USING (cohort_month)
+WHERE c.cohort_month BETWEEN DATE '2023-01-01' AND DATE '2023-03-01' AND um.m BETWEEN DATE '2023-01-01' AND DATE '2023-03-01'
+GROUP BY ALL"""
+
+WEB_EVENTS_KEY_VIOLATIONS_SQL = """
+SELECT host, url, event_time, count(*) AS row_count, count(DISTINCT user_id) AS users
+FROM web_events GROUP BY host, url, event_time
+HAVING count(*) > 1 OR host IS NULL OR url IS NULL OR event_time IS NULL"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+WITH e AS (SELECT *, CAST(event_time AS DATE) AS activity_date FROM web_events),
+k AS (
+    SELECT activity_date, host, url, event_time, count(DISTINCT user_id) AS users FROM e WHERE host IS NOT NULL GROUP BY ALL
+)
+SELECT a.activity_date, a.row_count, a.distinct_rows, a.distinct_events,
+       coalesce(b.distinct_keys, 0) AS distinct_keys, coalesce(b.multi_user_keys, 0) AS multi_user_keys
+FROM (
+    SELECT activity_date, count(*) AS row_count,
+           count(DISTINCT (url, referrer, user_id, device_id, host, event_time, received_at)) AS distinct_rows,
+           count(DISTINCT (url, referrer, user_id, device_id, host, event_time)) AS distinct_events
+    FROM e GROUP BY activity_date
+) a
+LEFT JOIN (
+    SELECT activity_date, count(*) AS distinct_keys, count(*) FILTER (WHERE users >= 2) AS multi_user_keys FROM k GROUP BY activity_date
+) b ON a.activity_date IS NOT DISTINCT FROM b.activity_date"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(event_time AS DATE) AS activity_date, count(*) AS row_count,
+       count(*) FILTER (WHERE received_at - event_time > INTERVAL 1 HOUR) AS late_1h,
+       count(*) FILTER (WHERE received_at - event_time > INTERVAL 48 HOUR) AS late_48h,
+       max(epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS max_lag_seconds
+FROM web_events WHERE event_time IS NOT NULL GROUP BY ALL"""
