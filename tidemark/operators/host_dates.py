@@ -8,10 +8,12 @@ host's share of the raw rows never reaches a single task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import as_date, day_bit
+from tidemark.functions.dates import as_date, day_bit, in_days, on_day
 from tidemark.sources.schemas import HOSTS_CUMULATED
 
 
@@ -32,7 +34,7 @@ def hosts_cumulated_backfill(events: DataFrame, start, through) -> DataFrame:
     up to that day. The list never resets at a month boundary.
     """
     start, through = as_date(start), as_date(through)
-    dates = host_active_dates(events).filter(F.col("activity_date").between(F.lit(start), F.lit(through)))
+    dates = host_active_dates(events.filter(in_days("event_time", start, through)))
     per_host = dates.groupBy("host").agg(F.array_sort(F.collect_list("activity_date")).alias("_dates"))
     days = per_host.select(
         "host", "_dates", F.explode(F.sequence(F.col("_dates")[0], F.lit(through))).alias("cur_date")
@@ -51,7 +53,7 @@ def hosts_cumulated_step(prior: DataFrame, events: DataFrame, day) -> DataFrame:
     """
     day = as_date(day)
     today = (
-        events.filter(F.col("host").isNotNull() & (F.to_date("event_time") == F.lit(day)))
+        events.filter(F.col("host").isNotNull() & on_day("event_time", day))
         .select("host").distinct()
         .alias("t")
     )
@@ -107,3 +109,27 @@ def host_active_streak(events: DataFrame, as_of) -> DataFrame:
         F.max("_end").alias("last_active_date"),
     )
     return out
+
+
+def hosts_cumulated_extend(prior: DataFrame, events: DataFrame, after, through) -> DataFrame:
+    """Snapshots for every day after ``after`` through ``through``, from the snapshot of ``after``.
+
+    Equal to applying :func:`hosts_cumulated_step` day by day, computed in
+    one job: the new active dates per host are collected once (at most one
+    per day of the range), joined to the stored lists, and each day keeps
+    the new dates up to it.
+    """
+    after, through = as_date(after), as_date(through)
+    first = after + dt.timedelta(days=1)
+    fresh = host_active_dates(events.filter(in_days("event_time", first, through)))
+    new_lists = fresh.groupBy("host").agg(F.array_sort(F.collect_list("activity_date")).alias("_new"))
+    old = prior.select("host", F.col("host_activity_datelist").alias("_old"))
+    joined = old.join(new_lists, "host", "full_outer")
+    start = F.when(F.col("_old").isNull(), F.col("_new")[0]).otherwise(F.lit(first))
+    days = joined.select("host", "_old", "_new", F.explode(F.sequence(start, F.lit(through))).alias("cur_date"))
+    empty = F.array().cast("array<date>")
+    lists = F.concat(
+        F.coalesce(F.col("_old"), empty), F.filter(F.coalesce(F.col("_new"), empty), lambda d: d <= F.col("cur_date"))
+    )
+    out = days.select("host", lists.alias("host_activity_datelist"), "cur_date")
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in HOSTS_CUMULATED.fields])

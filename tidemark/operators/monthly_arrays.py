@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import as_date
+from tidemark.functions.dates import as_date, in_days, on_day
 from tidemark.operators.events import daily_host_metrics
 from tidemark.sources.schemas import HOST_ACTIVITY_REDUCED
 
@@ -30,7 +30,7 @@ GAP_RULES = ("zero", "skip")
 def daily_metric_values(events: DataFrame, start, through) -> DataFrame:
     """(host, activity_date, metric_name, value) for positive values in [start, through]."""
     start, through = as_date(start), as_date(through)
-    daily = daily_host_metrics(events).filter(F.col("activity_date").between(F.lit(start), F.lit(through)))
+    daily = daily_host_metrics(events.filter(in_days("event_time", start, through)))
     stacked = daily.select(
         "host",
         "activity_date",
@@ -83,7 +83,7 @@ def monthly_array_step(prior: DataFrame, events: DataFrame, day, metric: str, ga
     month = day.replace(day=1)
     dom = day.day
     today = (
-        daily_host_metrics(events.filter(F.to_date("event_time") == F.lit(day)))
+        daily_host_metrics(events.filter(on_day("event_time", day)))
         .filter(F.col("activity_date") == F.lit(day))
         .select("host", F.col(METRICS[metric]).cast("int").alias("value"))
         .filter(F.col("value") > 0)
@@ -139,3 +139,38 @@ def month_starts(start, through) -> list[dt.date]:
         out.append(start)
         start = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     return out
+
+
+def monthly_array_extend(prior: DataFrame, events: DataFrame, after, through, gap: str = "zero") -> DataFrame:
+    """Rows of every month from ``after``'s through ``through``'s after loading each later day.
+
+    ``prior`` holds the rows of ``after``'s month as loaded through
+    ``after``. Equal to applying :func:`monthly_array_step` for each day in
+    turn, computed in one job that scans the new days' events once.
+    """
+    after, through = as_date(after), as_date(through)
+    month = after.replace(day=1)
+    values = daily_metric_values(events, after + dt.timedelta(days=1), through)
+    current = prior.filter(F.col("month_start") == F.lit(month))
+    if gap == "zero":
+        old_values = current.select(
+            "host", "metric_name", F.posexplode("metric_array").alias("pos", "value"), "month_start"
+        ).select("host", F.date_add("month_start", F.col("pos")).alias("activity_date"), "metric_name", "value")
+        return arrays_from_daily(old_values.filter(F.col("value") > 0).unionByName(values), through, "zero")
+    if gap != "skip":
+        raise ValueError(f"gap must be one of {GAP_RULES}")
+    month_end = F.last_day(F.lit(month))
+    this_month = values.filter(F.col("activity_date") <= month_end)
+    later = arrays_from_daily(values.filter(F.col("activity_date") > month_end), through, "skip")
+    added = this_month.groupBy("host", "metric_name").agg(
+        F.array_sort(F.collect_list(F.struct(F.dayofmonth("activity_date").alias("day"), F.col("value")))).alias("_days")
+    )
+    joined = current.join(added, ["host", "metric_name"], "full_outer")
+    new_values = F.transform(F.coalesce(F.col("_days"), F.array()), lambda e: e["value"])
+    arr = F.when(
+        F.col("metric_array").isNull(),
+        F.concat(F.array_repeat(F.lit(0), F.col("_days")[0]["day"] - 1), new_values),
+    ).otherwise(F.concat(F.col("metric_array"), new_values))
+    merged = joined.select("host", F.lit(month).alias("month_start"), "metric_name", arr.alias("metric_array"))
+    merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in HOST_ACTIVITY_REDUCED.fields])
+    return merged.unionByName(later)

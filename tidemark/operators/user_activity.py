@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.bits import mask_dates, mask_of_dates
-from tidemark.functions.dates import as_date, day_bit
+from tidemark.functions.dates import as_date, on_day, day_bit
 from tidemark.sources.schemas import USER_DEVICES_CUMULATED
 
 DATE_LIST = "map<string,array<date>>"
@@ -60,7 +60,7 @@ def user_devices_datelist(events: DataFrame, devices: DataFrame) -> DataFrame:
 def user_devices_datelist_step(prior: DataFrame, events: DataFrame, devices: DataFrame, day) -> DataFrame:
     """The map state after ``day``: ``prior`` (all days before) merged with that day's matches."""
     day = as_date(day)
-    today = user_browser_dates(events.filter(F.to_date("event_time") == F.lit(day)), devices)
+    today = user_browser_dates(events.filter(on_day("event_time", day)), devices)
     old = prior.select("user_id", F.explode("device_activity_datelist").alias("browser_type", "_d")).select(
         "user_id", "browser_type", F.explode("_d").alias("activity_date")
     )
