@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.dates import as_date
+from tidemark.functions.dates import as_date, in_days
 from tidemark.operators import host_dates, monthly_arrays, user_activity
 from tidemark.plans.state import MissingState, PeriodTable, write_partitions
 from tidemark.sources.schemas import HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED, USER_DEVICES_CUMULATED
@@ -213,11 +213,35 @@ def rebuild_user_dates(spark: SparkSession, events: DataFrame, devices: DataFram
     user_dates_table(spark, path).write(state)
 
 
-def load_user_dates(spark: SparkSession, events: DataFrame, devices: DataFrame, path: str, day) -> DataFrame:
+def load_user_dates(
+    spark: SparkSession, events: DataFrame, devices: DataFrame, path: str, day, bootstrap: bool = False
+) -> DataFrame:
     """Advance the stored per-user browser date lists by ``day``; returns the new state."""
     day = as_date(day)
     table = user_dates_table(spark, path)
-    prior = table.previous(day, day - ONE_DAY, False, None)
+    prior = table.previous(day, day - ONE_DAY, bootstrap, spark.createDataFrame([], USER_DEVICES_CUMULATED))
     state = user_activity.user_devices_datelist_step(prior, events, devices, day)
     table.write(state.withColumn("snapshot_date", F.lit(day)))
     return table.read(day).select(*USER_DEVICES_CUMULATED.fieldNames())
+
+
+def extend_user_dates(spark: SparkSession, events: DataFrame, devices: DataFrame, path: str, first, last) -> DataFrame:
+    """Add the matched events of ``first`` to ``last`` to the latest stored snapshot before them.
+
+    Stores the result as the snapshot of ``last``; with no stored snapshot
+    the state starts empty. Returns the new state.
+    """
+    first, last = as_date(first), as_date(last)
+    table = user_dates_table(spark, path)
+    stored = [d for d in table.periods() if d < first]
+    if stored:
+        prior = table.read(stored[-1]).select(*USER_DEVICES_CUMULATED.fieldNames())
+    else:
+        prior = spark.createDataFrame([], USER_DEVICES_CUMULATED)
+    old = prior.select("user_id", F.explode("device_activity_datelist").alias("browser_type", "_d")).select(
+        "user_id", "browser_type", F.explode("_d").alias("activity_date")
+    )
+    fresh = user_activity.user_browser_dates(events.filter(in_days("event_time", first, last)), devices)
+    state = user_activity.datelist_from_pairs(old.unionByName(fresh).distinct())
+    table.write(state.withColumn("snapshot_date", F.lit(last)))
+    return table.read(last).select(*USER_DEVICES_CUMULATED.fieldNames())
