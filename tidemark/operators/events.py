@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import day_bit
+
 KEY = ("host", "url", "event_time")
 
 
@@ -72,30 +74,21 @@ def anonymous_traffic_share(events: DataFrame) -> DataFrame:
 
 
 def host_monthly_totals(events: DataFrame) -> DataFrame:
-    """Per host and month: hits, visitor_days, unique_visitors (over the month) and active_days."""
-    base = host_day_visitor_hits(events).withColumn("month_start", F.trunc("activity_date", "month"))
-    daily = base.groupBy("host", "month_start", "activity_date").agg(
-        F.sum("hits").alias("hits"), F.count("visitor").alias("visitors")
-    )
-    monthly = daily.groupBy("host", "month_start").agg(
-        F.sum("hits").alias("hits"),
-        F.sum("visitors").alias("visitor_days"),
-        F.count(F.lit(1)).cast("int").alias("active_days"),
+    """Per host and month: hits, visitor_days, unique_visitors (over the month) and active_days.
+
+    Keys are reduced to one row per (host, month, visitor) carrying its hits
+    and a bitmask of its active days, so visitor-days and the host's active
+    days come from bit counts and a single pipeline serves all four figures.
+    """
+    keys = key_visitors(events).withColumn("month_start", F.trunc("activity_date", "month"))
+    per_visitor = keys.groupBy("host", "month_start", "visitor").agg(
+        F.count(F.lit(1)).alias("_hits"), F.bit_or(day_bit(F.col("activity_date"))).alias("_days")
     )
-    uniques = (
-        base.filter(F.col("visitor").isNotNull())
-        .select("host", "month_start", "visitor").distinct()
-        .groupBy("host", "month_start")
-        .agg(F.count(F.lit(1)).alias("unique_visitors"))
-    )
-    out = monthly.join(uniques, ["host", "month_start"], "left")
-    return out.select(
-        "host",
-        "month_start",
-        "hits",
-        "visitor_days",
-        F.coalesce("unique_visitors", F.lit(0)).cast("long").alias("unique_visitors"),
-        "active_days",
+    return per_visitor.groupBy("host", "month_start").agg(
+        F.sum("_hits").alias("hits"),
+        F.sum(F.when(F.col("visitor").isNotNull(), F.bit_count("_days")).otherwise(0)).cast("long").alias("visitor_days"),
+        F.count("visitor").alias("unique_visitors"),
+        F.bit_count(F.bit_or("_days")).cast("int").alias("active_days"),
     )
 
 

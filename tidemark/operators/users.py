@@ -34,28 +34,29 @@ def user_first_last_seen(events: DataFrame) -> DataFrame:
 def rolling_active_users(events: DataFrame, start, end, windows: dict[str, int] | None = None) -> DataFrame:
     """Distinct active users per day over trailing windows, for every date in [start, end].
 
-    For each window of ``n`` days a user is counted on day D when active on
-    any of D-n+1..D. Each active date of a user covers the days up to its
-    next active date (at most ``n`` of them), so every (user, D) pair is
-    produced exactly once and a plain count per day replaces a distinct
-    count. The per-user ``lead`` is one shuffle on user_id.
+    For a window of ``n`` days a user counts on day D when active on any of
+    D-n+1..D. Each active date of a user covers the days up to its next
+    active date, capped at the longest window, so every (user, D) pair is
+    produced exactly once and flagged with the windows it falls in; a plain
+    sum per day then replaces distinct counts. One shuffle on user_id for
+    the ``lead`` and one on the day for the sums.
     """
     windows = windows or {"dau": 1, "wau": 7, "mau": 28}
     start, end = as_date(start), as_date(end)
+    longest = max(windows.values())
     dates = user_active_dates(events).filter(F.col("activity_date") <= F.lit(end))
     nxt = dates.withColumn("_next", F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date")))
+    cap = F.date_add("activity_date", longest - 1)
+    upto = F.when(F.col("_next").isNull(), cap).otherwise(F.least(cap, F.date_sub("_next", 1)))
+    covered = nxt.select("activity_date", F.explode(F.sequence("activity_date", upto)).alias("_day")).filter(
+        F.col("_day").between(F.lit(start), F.lit(end))
+    )
+    age = F.datediff("_day", "activity_date")
+    counts = covered.groupBy(F.col("_day").alias("activity_date")).agg(
+        *[F.sum(F.when(age < n, 1).otherwise(0)).cast("long").alias(name) for name, n in windows.items()]
+    )
     calendar = events.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("activity_date"))
-    out = calendar
-    for name, n in windows.items():
-        last = F.date_add("activity_date", n - 1)
-        upto = F.when(F.col("_next").isNull(), last).otherwise(F.least(last, F.date_sub("_next", 1)))
-        counted = (
-            nxt.select(F.explode(F.sequence("activity_date", upto)).alias("activity_date"))
-            .filter(F.col("activity_date").between(F.lit(start), F.lit(end)))
-            .groupBy("activity_date")
-            .agg(F.count(F.lit(1)).alias(name))
-        )
-        out = out.join(counted, "activity_date", "left")
+    out = calendar.join(counts, "activity_date", "left")
     return out.select("activity_date", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in windows])
 
 
