@@ -188,3 +188,12 @@ def test_dedup_prefers_and_keeps_whole_rows(spark):
     df = spark.createDataFrame(rows, "k int, payload string, score int")
     out = {r.k: (r.payload, r.score) for r in dedup_by_key(df, ["k"], prefer=["score"]).collect()}
     assert out == {1: ("y", 9), None: ("w", 2)}
+
+
+def test_upsert_inserts_replaces_and_keeps(spark):
+    from tidemark.operators.upsert import upsert
+
+    target = spark.createDataFrame([("a", 1, [1, 2], "keep"), ("b", 1, [5], "keep")], "host string, m int, arr array<int>, note string")
+    updates = spark.createDataFrame([("a", 1, None), ("c", 1, [7])], "host string, m int, arr array<int>")
+    out = {(r.host, r.m): (r.arr, r.note) for r in upsert(target, updates, ["host", "m"], ["arr"]).collect()}
+    assert out == {("a", 1): (None, "keep"), ("b", 1): ([5], "keep"), ("c", 1): ([7], None)}

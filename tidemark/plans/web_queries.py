@@ -43,9 +43,10 @@ def host_top10_monthly(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     ``row_number() <= top`` lets Spark insert a group limit before the
     shuffle, so each task forwards at most ``top`` rows per month.
     """
-    monthly = events.host_monthly_totals(_events(spark, data_dir)).filter(
-        F.col("month_start").between(F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date"))
-    )
+    keys = events.key_visitors(_events(spark, data_dir)).withColumn("month_start", F.trunc("activity_date", "month"))
+    monthly = keys.filter(F.col("month_start").between(F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date"))).groupBy(
+        "host", "month_start"
+    ).agg(F.count(F.lit(1)).alias("hits"))
     w = Window.partitionBy("month_start").orderBy(F.col("hits").desc(), F.col("host").asc())
     ranked = monthly.select("month_start", F.row_number().over(w).alias("rank"), "host", "hits")
     return ranked.filter(F.col("rank") <= top).withColumn("rank", F.col("rank").cast("int"))
