@@ -5,8 +5,9 @@ State layout under caller-given paths:
 * host date lists: one partition per ``cur_date``, every known host in each;
 * monthly arrays: data partitioned by (metric_name, month_start,
   loaded_through), each partition the month's rows after loading that day,
-  plus a load log with one row per (metric_name, loaded_through). The log
-  tells a day that loaded no rows from a day never loaded, and the current
+  plus an append-only load log with one row per load (metric_name and the
+  range of days it covered). The log tells a day that loaded no rows from a
+  day never loaded; a repeated entry after a rerun is harmless. The current
   table is, per metric and month, the partition of its latest loaded day;
 * user date lists: one partition per ``snapshot_date`` (last day included).
 """
@@ -76,8 +77,8 @@ def catch_up_host_dates(spark: SparkSession, events: DataFrame, path: str, throu
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("metric_name", T.StringType()),
-        T.StructField("loaded_through", T.DateType()),
-        T.StructField("loaded", T.BooleanType()),
+        T.StructField("first_day", T.DateType()),
+        T.StructField("last_day", T.DateType()),
     ]
 )
 
@@ -91,29 +92,37 @@ class ReducedStore:
         self.log = f"{path.rstrip('/')}/loads"
 
     def loaded_days(self, metric: str) -> list[dt.date]:
+        """Days loaded for ``metric``, ascending; the log holds one small row per load."""
         try:
             log = self.spark.read.parquet(self.log)
         except Exception:
             return []
-        rows = log.filter(F.col("metric_name") == metric).select("loaded_through").distinct().collect()
-        return sorted(r[0] for r in rows)
+        days = set()
+        for r in log.filter(F.col("metric_name") == metric).collect():
+            days.update(_days(r.first_day, r.last_day))
+        return sorted(days)
 
-    def _version(self, metric: str, month: dt.date, day: dt.date) -> DataFrame:
+    def _versions(self, metrics: list[str], month: dt.date, day: dt.date) -> DataFrame:
+        """Rows of ``metrics`` for ``month`` as stored after loading ``day``."""
         empty = self.spark.createDataFrame([], HOST_ACTIVITY_REDUCED)
         try:
             data = self.spark.read.option("basePath", self.data).parquet(self.data)
         except Exception:
             return empty
         part = data.filter(
-            (F.col("metric_name") == metric) & (F.col("month_start") == F.lit(month)) & (F.col("loaded_through") == F.lit(day))
+            F.col("metric_name").isin(metrics) & (F.col("month_start") == F.lit(month)) & (F.col("loaded_through") == F.lit(day))
         )
         return part.select(*HOST_ACTIVITY_REDUCED.fieldNames())
 
-    def _record(self, rows: DataFrame, metric: str, days: list[dt.date]) -> None:
-        stamped = rows.select(*HOST_ACTIVITY_REDUCED.fieldNames(), "loaded_through")
+    def _version(self, metric: str, month: dt.date, day: dt.date) -> DataFrame:
+        return self._versions([metric], month, day)
+
+    def _record(self, rows: DataFrame, metrics: list[str], days: list[dt.date]) -> None:
+        """Write ``rows`` (stamped with loaded_through) and log ``days`` for each of ``metrics``."""
+        stamped = rows.filter(F.col("metric_name").isin(metrics)).select(*HOST_ACTIVITY_REDUCED.fieldNames(), "loaded_through")
         write_partitions(stamped, self.data, ["metric_name", "month_start", "loaded_through"])
-        log = self.spark.createDataFrame([(metric, d, True) for d in days], LOG_SCHEMA)
-        write_partitions(log, self.log, ["metric_name", "loaded_through"])
+        entries = self.spark.createDataFrame([(m, min(days), max(days)) for m in metrics], LOG_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(self.log)
 
     def load_day(self, events: DataFrame, day, metric: str, gap: str = "zero", bootstrap: bool = False) -> DataFrame:
         """Load ``day`` for ``metric``: an upsert of the month's rows, stored as the day's version."""
@@ -128,7 +137,7 @@ class ReducedStore:
         else:
             raise MissingState(f"{metric} was not loaded for {day - ONE_DAY}; pass bootstrap=True to start the month empty")
         rows = monthly_arrays.monthly_array_step(prior, events, day, metric, gap)
-        self._record(rows.withColumn("loaded_through", F.lit(day)), metric, [day])
+        self._record(rows.withColumn("loaded_through", F.lit(day)), [metric], [day])
         return self._version(metric, month, day)
 
     def backfill(self, events: DataFrame, start, through, gap: str = "zero") -> None:
@@ -136,34 +145,30 @@ class ReducedStore:
         start, through = as_date(start), as_date(through)
         rows = monthly_arrays.monthly_array_backfill(events, start, through, gap)
         version = F.least(F.last_day("month_start"), F.lit(through))
-        for metric in monthly_arrays.METRICS:
-            self._record(
-                rows.filter(F.col("metric_name") == metric).withColumn("loaded_through", version), metric, _days(start, through)
-            )
+        self._record(rows.withColumn("loaded_through", version), list(monthly_arrays.METRICS), _days(start, through))
 
     def catch_up(self, events: DataFrame, through, gap: str = "zero") -> None:
         """Load every day after each metric's last loaded day through ``through``.
 
-        One job per metric computes the month versions the day-by-day loads
-        would end with and records every covered day in the log in the same
-        run; a day already in the log is never loaded again.
+        Metrics last loaded on the same day are advanced together: one job
+        computes the month versions the day-by-day loads would end with and
+        the covered days are logged in the same run; a day already in the
+        log is never loaded again.
         """
         through = as_date(through)
+        by_last: dict[dt.date, list[str]] = {}
         for metric in monthly_arrays.METRICS:
             done = self.loaded_days(metric)
             if not done:
                 raise MissingState(f"{metric} has no loaded day to continue from")
-            last = done[-1]
-            if last >= through:
-                continue
-            prior = self._version(metric, last.replace(day=1), last)
+            if done[-1] < through:
+                by_last.setdefault(done[-1], []).append(metric)
+        for last, metrics in by_last.items():
+            month = last.replace(day=1)
+            prior = self._versions(metrics, month, last)
             rows = monthly_arrays.monthly_array_extend(prior, events, last, through, gap)
             version = F.least(F.last_day("month_start"), F.lit(through))
-            self._record(
-                rows.filter(F.col("metric_name") == metric).withColumn("loaded_through", version),
-                metric,
-                _days(last + ONE_DAY, through),
-            )
+            self._record(rows.withColumn("loaded_through", version), metrics, _days(last + ONE_DAY, through))
 
     def current(self) -> DataFrame:
         """The table as of the latest load: per metric and month, its latest version."""
