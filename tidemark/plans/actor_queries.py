@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.classes import QUALITY_CLASSES
 from tidemark.operators import actors as A
+from tidemark.operators import approx
 from tidemark.operators import scd
 from tidemark.operators.quality import domain_violations, key_violations
 from tidemark.sources.tables import read_table
@@ -136,6 +137,11 @@ def actor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def actor_score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: actors with a score and approximate 10th, 50th and 90th score percentiles."""
+    return approx.actor_score_quantiles_approx(_facts(spark, data_dir))
+
+
 def actor_films_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """(actorid, filmid, year) keys that repeat or have a null part."""
     return key_violations(_facts(spark, data_dir), ["actorid", "filmid", "year"])
