@@ -83,3 +83,13 @@ def test_ingest_rejects_wrong_types_and_is_repeatable(spark, sf001, scratch):
     altered.write.parquet(f"{scratch}/altered")
     with pytest.raises(SchemaMismatch):
         ingest_jobs.run_actor_films_ingest(spark, f"{scratch}/altered", f"{scratch}/films2", f"{scratch}/q2")
+
+
+def test_snapshot_catch_up_equals_backfill(spark, sf001, scratch):
+    facts = spark.read.parquet(os.path.join(sf001, "actor_films.parquet"))
+    path = f"{scratch}/actors"
+    actor_jobs.backfill_snapshots(spark, facts, path, 2012)
+    actor_jobs.catch_up_snapshots(spark, facts, path, 2016)
+    actor_jobs.catch_up_snapshots(spark, facts, path, 2021)
+    stored = actor_jobs.snapshot_table(spark, path).read_upto(2021)
+    assert _rows(stored) == _rows(A.cumulative_backfill(facts, 2021))

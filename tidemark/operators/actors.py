@@ -122,6 +122,24 @@ def cumulative_step(prior: DataFrame, facts: DataFrame, year: int) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in ACTORS.fields])
 
 
+def cumulative_extend(prior: DataFrame, facts: DataFrame, after: int, through: int) -> DataFrame:
+    """Snapshots of every year after ``after`` through ``through`` from the snapshot of ``after``.
+
+    Equal to applying :func:`cumulative_step` year by year, computed in one
+    job: each stored row seeds its actor's window as a row of year
+    ``after`` carrying the stored films, class and name, followed by the
+    new years' rows.
+    """
+    new = actor_year_scores(facts.filter(F.col("year").between(after + 1, through))).select(
+        "actorid", "year", "actor", "entries", "quality_class"
+    )
+    seeds = prior.filter(F.col("current_year") == after).select(
+        "actorid", F.lit(after).cast("int").alias("year"), "actor", F.col("films").alias("entries"), "quality_class"
+    )
+    snap = _yearly_runs(seeds.unionByName(new), through, with_films=True).filter(F.col("current_year") > after)
+    return snap.select(*[F.col(f.name).cast(f.dataType) for f in ACTORS.fields])
+
+
 def empty_snapshot(spark) -> DataFrame:
     """An empty ``actors`` table, the state before the first year."""
     return spark.createDataFrame([], ACTORS)
@@ -131,6 +149,7 @@ __all__ = [
     "actor_year_scores",
     "cumulative_backfill",
     "cumulative_step",
+    "cumulative_extend",
     "year_states",
     "empty_snapshot",
     "FILM_STAT",
