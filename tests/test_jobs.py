@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import actors as A
+from tidemark.operators import scd
 from tidemark.plans import actor_jobs, ingest_jobs, web_jobs
 from tidemark.plans.state import MissingState
 from tidemark.sources.tables import SchemaMismatch
@@ -93,3 +94,16 @@ def test_snapshot_catch_up_equals_backfill(spark, sf001, scratch):
     actor_jobs.catch_up_snapshots(spark, facts, path, 2021)
     stored = actor_jobs.snapshot_table(spark, path).read_upto(2021)
     assert _rows(stored) == _rows(A.cumulative_backfill(facts, 2021))
+
+
+def test_history_roll_stores_each_year_as_backfill(spark, sf001, scratch):
+    facts = spark.read.parquet(os.path.join(sf001, "actor_films.parquet"))
+    snaps, hist = f"{scratch}/actors", f"{scratch}/history"
+    actor_jobs.backfill_snapshots(spark, facts, snaps, 2021)
+    actor_jobs.backfill_history(spark, snaps, hist, 2012)
+    actor_jobs.roll_history(spark, snaps, hist, 2016)
+    actor_jobs.roll_history(spark, snaps, hist, 2021)
+    table = actor_jobs.history_table(spark, hist)
+    states = A.year_states(facts, 2021)
+    for year in (2013, 2016, 2017, 2021):
+        assert _rows(table.read(year)) == _rows(scd.scd2_backfill(states, year))

@@ -102,6 +102,46 @@ def scd2_step(history: DataFrame, snapshot: DataFrame, year: int, key: str = "ac
     return _history_columns(out.withColumn("current_year", F.lit(year)))
 
 
+def scd2_roll(
+    history: DataFrame, states: DataFrame, after: int, through: int, key: str = "actorid", tracked: Sequence[str] = TRACKED
+) -> DataFrame:
+    """The histories as of every year after ``after`` through ``through``, in one job.
+
+    Equal to applying :func:`scd2_step` year by year. Open rows of the
+    history as of ``after`` seed each key's run detection, the yearly states
+    of the later years follow, and every run is emitted once per later year
+    it has begun by, ended at that year. Closed rows are repeated unchanged
+    for each year. Rows carry ``current_year``.
+    """
+    years = F.sequence(F.lit(after + 1), F.lit(through))
+    closed = history.filter(F.col("end_date") < after).select(
+        key, "actor", *tracked, "start_date", "end_date", F.explode(years).alias("current_year")
+    )
+    seeds = history.filter(F.col("end_date") >= after).select(
+        key, "actor", *tracked, F.col("start_date").alias("_start"), F.lit(after).alias("_period")
+    )
+    new = states.filter(F.col("current_year").between(after + 1, through)).select(
+        key, "actor", *tracked, F.col("current_year").alias("_start"), F.col("current_year").alias("_period")
+    )
+    w = Window.partitionBy(key).orderBy("_period")
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    flagged = seeds.unionByName(new).withColumn("_change", F.when(F.lag("_period").over(w).isNull() | changed, 1).otherwise(0))
+    runs = flagged.withColumn("_run", F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    grouped = runs.groupBy(key, "_run").agg(
+        F.max_by("actor", "_period").alias("actor"),
+        *[F.first(c).alias(c) for c in tracked],
+        F.min("_start").alias("start_date"),
+        F.min("_period").alias("_first"),
+        F.max("_period").alias("_last"),
+    )
+    per_year = grouped.select(
+        "*", F.explode(F.sequence(F.greatest(F.col("_first"), F.lit(after + 1)), F.lit(through))).alias("current_year")
+    ).select(key, "actor", *tracked, "start_date", F.least("_last", "current_year").alias("end_date"), "current_year")
+    return _history_columns(per_year.unionByName(closed))
+
+
 def expand(history: DataFrame, key: str = "actorid", tracked: Sequence[str] = TRACKED) -> DataFrame:
     """One row per key and year inside each interval: the inverse of :func:`scd2_backfill`."""
     return history.select(
