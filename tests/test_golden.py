@@ -197,3 +197,31 @@ def test_upsert_inserts_replaces_and_keeps(spark):
     updates = spark.createDataFrame([("a", 1, None), ("c", 1, [7])], "host string, m int, arr array<int>")
     out = {(r.host, r.m): (r.arr, r.note) for r in upsert(target, updates, ["host", "m"], ["arr"]).collect()}
     assert out == {("a", 1): (None, "keep"), ("b", 1): ([5], "keep"), ("c", 1): ([7], None)}
+
+
+def test_cumulative_spec_for_other_columns(spark):
+    # made-up shop reviews: the same snapshot logic under other column names
+    spec = A.CumulativeSpec(
+        key="shop_id",
+        name="shop",
+        period="season",
+        item_fields=(("sku", "string"), ("reviews", "int"), ("stars", "double")),
+        value="stars",
+        weight="reviews",
+        items="products",
+        snapshot_period="as_of_season",
+        thresholds=((4.0, "top"),),
+        lowest="rest",
+    )
+    rows = [("s1", "Kiosk", "p1", 10, 5.0, 1), ("s1", "Kiosk", "p2", 10, 3.0, 3), ("s2", "Stall", "p3", 5, 2.0, 2)]
+    facts = spark.createDataFrame(rows, "shop_id string, shop string, sku string, reviews int, stars double, season int")
+    back = {(r.shop_id, r.as_of_season): ([p.sku for p in r.products], r.quality_class, r.is_active) for r in A.cumulative_backfill(facts, 3, spec).collect()}
+    assert back == {
+        ("s1", 1): (["p1"], "top", True),
+        ("s1", 2): (["p1"], "top", False),
+        ("s1", 3): (["p1", "p2"], "rest", True),
+        ("s2", 2): (["p3"], "rest", True),
+        ("s2", 3): (["p3"], "rest", False),
+    }
+    step = A.cumulative_step(A.cumulative_backfill(facts, 2, spec), facts, 3, spec)
+    assert {(r.shop_id, r.as_of_season): [p.sku for p in r.products] for r in step.collect()} == {("s1", 3): ["p1", "p2"], ("s2", 3): ["p3"]}
