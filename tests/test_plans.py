@@ -47,3 +47,15 @@ def test_day_filter_reaches_parquet(spark, sf001):
 def test_web_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(web_queries.host_activity_reduced_backfill(spark, sf001))
     assert "referrer" not in plan and "device_id" not in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        west = sorted(map(str, web_queries.host_activity_reduced_backfill(spark, sf001).collect()))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        east = sorted(map(str, web_queries.host_activity_reduced_backfill(spark, sf001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert west == east

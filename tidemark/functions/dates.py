@@ -48,16 +48,18 @@ def day_bit(d: Column) -> Column:
     return shift_left(F.lit(1).cast("long"), F.dayofmonth(d) - 1)
 
 
+def _midnight(day: dt.date) -> Column:
+    """Midnight of ``day`` as timestamp_ntz, built from text so no time zone applies."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def on_day(ts: str, day) -> Column:
     """``ts`` falls on calendar date ``day``, as a timestamp range Parquet can prune on."""
     day = as_date(day)
-    start = dt.datetime.combine(day, dt.time())
-    return (F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return (F.col(ts) >= _midnight(day)) & (F.col(ts) < _midnight(day + dt.timedelta(days=1)))
 
 
 def in_days(ts: str, first, last) -> Column:
     """``ts`` falls on a date from ``first`` to ``last`` inclusive, as a prunable range."""
     first, last = as_date(first), as_date(last)
-    lo = dt.datetime.combine(first, dt.time())
-    hi = dt.datetime.combine(last, dt.time()) + dt.timedelta(days=1)
-    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))
+    return (F.col(ts) >= _midnight(first)) & (F.col(ts) < _midnight(last + dt.timedelta(days=1)))
