@@ -225,3 +225,21 @@ def test_cumulative_spec_for_other_columns(spark):
     }
     step = A.cumulative_step(A.cumulative_backfill(facts, 2, spec), facts, 3, spec)
     assert {(r.shop_id, r.as_of_season): [p.sku for p in r.products] for r in step.collect()} == {("s1", 3): ["p1", "p2"], ("s2", 3): ["p3"]}
+
+
+def test_monthly_array_validation_flags_each_problem(spark):
+    # made-up broken rows, one per kind of violation
+    rows = [
+        ("ok", D(2023, 2, 1), "hit_array", [1, 0, 2]),
+        ("ok", D(2023, 2, 1), "unique_visitor", [1, 0, 1]),
+        ("dup", D(2023, 2, 1), "hit_array", [1, 1, 1]),
+        ("dup", D(2023, 2, 1), "hit_array", [1, 1, 1]),
+        ("short", D(2023, 2, 1), "hit_array", [1, 1]),
+        ("neg", D(2023, 2, 1), "hit_array", [1, -1, 1]),
+        ("zero", D(2023, 2, 1), "hit_array", [0, 0, 0]),
+        ("more", D(2023, 2, 1), "hit_array", [1, 1, 1]),
+        ("more", D(2023, 2, 1), "unique_visitor", [2, 1, 1]),
+    ]
+    table = spark.createDataFrame(rows, "host string, month_start date, metric_name string, metric_array array<int>")
+    found = {(r.host, r.violation) for r in monthly_arrays.validate_monthly_arrays(table, "2023-02-03").collect()}
+    assert found == {("dup", "duplicate_key"), ("short", "wrong_length"), ("neg", "negative_value"), ("zero", "all_zero"), ("more", "visitors_exceed_hits")}

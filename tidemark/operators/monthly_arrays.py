@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import as_date, in_days, on_day
@@ -174,3 +174,36 @@ def monthly_array_extend(prior: DataFrame, events: DataFrame, after, through, ga
     merged = joined.select("host", F.lit(month).alias("month_start"), "metric_name", arr.alias("metric_array"))
     merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in HOST_ACTIVITY_REDUCED.fields])
     return merged.unionByName(later)
+
+
+def validate_monthly_arrays(reduced: DataFrame, through) -> DataFrame:
+    """Violations in a zero-rule monthly array table, one row per (host, month_start, metric_name, violation).
+
+    'duplicate_key' or 'null_key' for the (host, month_start, metric_name)
+    key; 'wrong_length' when an array does not hold one element per day of
+    the month up to ``through``; 'negative_value'; 'all_zero' for a row with
+    no activity; 'visitors_exceed_hits' when a day's unique visitors exceed
+    its hits. Empty for a table built by the stated rules.
+    """
+    through = as_date(through)
+    key = ["host", "month_start", "metric_name"]
+    n = F.least(F.dayofmonth(F.last_day("month_start")), F.datediff(F.lit(through), F.col("month_start")) + 1)
+    per_key = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    checks = [
+        ("duplicate_key", per_key > 1),
+        ("null_key", F.col("host").isNull() | F.col("month_start").isNull() | F.col("metric_name").isNull()),
+        ("wrong_length", F.size("metric_array") != n),
+        ("negative_value", F.exists("metric_array", lambda v: v < 0)),
+        ("all_zero", ~F.exists("metric_array", lambda v: v > 0)),
+    ]
+    flagged = reduced.select(*key, *[F.coalesce(ok, F.lit(False)).alias(f"_{name}") for name, ok in checks])
+    flags = F.array(*[F.when(F.col(f"_{name}"), F.lit(name)) for name, _ in checks])
+    row_level = flagged.select(*key, F.explode(F.filter(flags, lambda v: v.isNotNull())).alias("violation"))
+    hits = reduced.filter(F.col("metric_name") == "hit_array").select("host", "month_start", F.col("metric_array").alias("_h"))
+    visitors = reduced.filter(F.col("metric_name") == "unique_visitor").select("host", "month_start", F.col("metric_array").alias("_v"))
+    paired = visitors.join(hits, ["host", "month_start"], "left").withColumn(
+        "_h", F.coalesce(F.col("_h"), F.array().cast("array<int>"))
+    )
+    exceed = F.exists(F.arrays_zip("_v", "_h"), lambda z: z["_v"] > F.coalesce(z["_h"], F.lit(0)))
+    over = paired.filter(exceed).select("host", "month_start", F.lit("unique_visitor").alias("metric_name"), F.lit("visitors_exceed_hits").alias("violation"))
+    return row_level.unionByName(over).distinct()

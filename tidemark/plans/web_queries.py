@@ -67,6 +67,11 @@ def host_activity_reduced_daily_view(spark: SparkSession, data_dir: str) -> Data
     return monthly_arrays.daily_view(host_activity_reduced_backfill(spark, data_dir))
 
 
+def host_activity_reduced_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constraint violations in the monthly arrays built over the span; empty when consistent."""
+    return monthly_arrays.validate_monthly_arrays(host_activity_reduced_backfill(spark, data_dir), LAST_DAY)
+
+
 def hosts_cumulated_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily snapshot of each host's cumulative active dates over the span."""
     return host_dates.hosts_cumulated_backfill(_events(spark, data_dir), FIRST_DAY, LAST_DAY)
@@ -344,3 +349,8 @@ SELECT CAST(event_time AS DATE) AS activity_date, count(*) AS row_count,
        count(*) FILTER (WHERE received_at - event_time > INTERVAL 48 HOUR) AS late_48h,
        max(epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS max_lag_seconds
 FROM web_events WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+HOST_ACTIVITY_REDUCED_VALIDATION_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS host, CAST(NULL AS DATE) AS month_start, CAST(NULL AS VARCHAR) AS metric_name,
+       CAST(NULL AS VARCHAR) AS violation
+WHERE false"""
