@@ -99,10 +99,12 @@ def test_json_exports_are_compact_and_ordered(spark, data):
 
 def test_game_dedup_keeps_one_whole_input_row_per_key(spark, data):
     out = GQ.game_details_dedup(spark, data)
-    inputs = {norm(tuple(r)) for r in spark.read.parquet(os.path.join(data, "game_details.parquet")).collect()}
-    rows = [norm(tuple(r)) for r in out.collect()]
-    keys = [(r[0], r[1], r[4]) for r in rows]
+    assert out.columns[:3] == ["game_id", "team_id", "player_id"]
+    raw = spark.read.parquet(os.path.join(data, "game_details.parquet"))
+    inputs = {norm(r.asDict()) for r in raw.collect()}
+    rows = [r.asDict() for r in out.collect()]
+    keys = [(r["game_id"], r["team_id"], r["player_id"]) for r in rows]
     assert len(keys) == len(set(keys))
-    assert all(r in inputs for r in rows)
+    assert all(norm(r) in inputs for r in rows)
     distinct_keys = _duck(data, "SELECT count(*) FROM (SELECT DISTINCT game_id, team_id, player_id FROM game_details)")[0][0]
     assert len(keys) == distinct_keys

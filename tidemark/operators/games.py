@@ -14,8 +14,9 @@ COUNTED_ORDER = ("pts", "reb", "ast", "min")
 
 
 def game_details_dedup(lines: DataFrame) -> DataFrame:
-    """One whole row per (game_id, team_id, player_id), all columns unchanged."""
-    return dedup_by_key(lines, LINE_KEY)
+    """One whole row per (game_id, team_id, player_id), all columns unchanged, key columns first."""
+    out = dedup_by_key(lines, LINE_KEY)
+    return out.select(*LINE_KEY, *[c for c in out.columns if c not in LINE_KEY])
 
 
 def counted_lines(lines: DataFrame) -> DataFrame:
