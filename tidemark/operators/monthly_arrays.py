@@ -131,16 +131,6 @@ def daily_view(reduced: DataFrame) -> DataFrame:
     return out.select("host", "activity_date", F.col("hits").cast("int"), F.coalesce("visitors", F.lit(0)).cast("int").alias("visitors"))
 
 
-def month_starts(start, through) -> list[dt.date]:
-    """First days of the months from ``start`` to ``through``."""
-    start, through = as_date(start).replace(day=1), as_date(through)
-    out = []
-    while start <= through:
-        out.append(start)
-        start = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return out
-
-
 def monthly_array_extend(prior: DataFrame, events: DataFrame, after, through, gap: str = "zero") -> DataFrame:
     """Rows of every month from ``after``'s through ``through``'s after loading each later day.
 

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import events as E
-from tidemark.operators import monthly_arrays
 from tidemark.plans import web_jobs
 from tidemark.plans.state import write_partitions
 from tidemark.sources.ingest import split_quarantine
