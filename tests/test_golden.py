@@ -243,3 +243,28 @@ def test_monthly_array_validation_flags_each_problem(spark):
     table = spark.createDataFrame(rows, "host string, month_start date, metric_name string, metric_array array<int>")
     found = {(r.host, r.violation) for r in monthly_arrays.validate_monthly_arrays(table, "2023-02-03").collect()}
     assert found == {("dup", "duplicate_key"), ("short", "wrong_length"), ("neg", "negative_value"), ("zero", "all_zero"), ("more", "visitors_exceed_hits")}
+
+
+def test_host_list_validation_flags_each_problem(spark):
+    # made-up broken snapshots, one per kind of violation
+    rows = [
+        ("ok", [D(2023, 1, 1)], D(2023, 1, 1)),
+        ("ok", [D(2023, 1, 1), D(2023, 1, 2)], D(2023, 1, 2)),
+        ("dup", [D(2023, 1, 1)], D(2023, 1, 1)),
+        ("dup", [D(2023, 1, 1)], D(2023, 1, 1)),
+        ("unsorted", [D(2023, 1, 2), D(2023, 1, 1)], D(2023, 1, 2)),
+        ("future", [D(2023, 1, 5)], D(2023, 1, 2)),
+        ("gap", [D(2023, 1, 1)], D(2023, 1, 1)),
+        ("gap", [D(2023, 1, 1)], D(2023, 1, 3)),
+        ("shrunk", [D(2023, 1, 1), D(2023, 1, 2)], D(2023, 1, 2)),
+        ("shrunk", [D(2023, 1, 3)], D(2023, 1, 3)),
+    ]
+    table = spark.createDataFrame(rows, "host string, host_activity_datelist array<date>, cur_date date")
+    found = {(r.host, r.violation) for r in host_dates.validate_hosts_cumulated(table).collect()}
+    assert found == {
+        ("dup", "duplicate_key"),
+        ("unsorted", "unsorted"),
+        ("future", "future_date"),
+        ("gap", "missing_day"),
+        ("shrunk", "not_extended"),
+    }

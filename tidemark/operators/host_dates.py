@@ -133,3 +133,35 @@ def hosts_cumulated_extend(prior: DataFrame, events: DataFrame, after, through)
     )
     out = days.select("host", lists.alias("host_activity_datelist"), "cur_date")
     return out.select(*[F.col(f.name).cast(f.dataType) for f in HOSTS_CUMULATED.fields])
+
+
+def validate_hosts_cumulated(snapshots: DataFrame) -> DataFrame:
+    """Violations in a host date-list table, one row per (host, cur_date, violation).
+
+    'duplicate_key' or 'null_key' for (host, cur_date); 'unsorted' when a
+    list is not strictly ascending; 'future_date' for a date after
+    cur_date; 'missing_day' when a host skips a day between snapshots;
+    'not_extended' when a list does not start with the previous day's list.
+    Empty for a table built by the daily rule. The window is per host, with
+    one row per stored day.
+    """
+    w = Window.partitionBy("host").orderBy(F.col("cur_date").asc_nulls_first())
+    dates = F.col("host_activity_datelist")
+    prev_day, prev_list = F.lag("cur_date").over(w), F.lag("host_activity_datelist").over(w)
+    per_key = F.count(F.lit(1)).over(Window.partitionBy("host", "cur_date"))
+    checks = [
+        ("duplicate_key", per_key > 1),
+        ("null_key", F.col("host").isNull() | F.col("cur_date").isNull()),
+        ("unsorted", (F.size(F.array_distinct(dates)) != F.size(dates)) | (F.array_sort(dates) != dates)),
+        ("future_date", F.exists(dates, lambda d: d > F.col("cur_date"))),
+        ("missing_day", prev_day.isNotNull() & (F.datediff("cur_date", prev_day) > 1)),
+        (
+            "not_extended",
+            prev_list.isNotNull()
+            & ((F.size(prev_list) > F.size(dates)) | (F.slice(dates, 1, F.greatest(F.size(prev_list), F.lit(1))) != prev_list))
+            & (F.size(prev_list) > 0),
+        ),
+    ]
+    flagged = snapshots.select("host", "cur_date", *[F.coalesce(ok, F.lit(False)).alias(f"_{n}") for n, ok in checks])
+    flags = F.array(*[F.when(F.col(f"_{n}"), F.lit(n)) for n, _ in checks])
+    return flagged.select("host", "cur_date", F.explode(F.filter(flags, lambda v: v.isNotNull())).alias("violation")).distinct()

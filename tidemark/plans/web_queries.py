@@ -77,6 +77,11 @@ def hosts_cumulated_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_dates.hosts_cumulated_backfill(_events(spark, data_dir), FIRST_DAY, LAST_DAY)
 
 
+def hosts_cumulated_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constraint violations in the daily host date lists built over the span; empty when consistent."""
+    return host_dates.validate_hosts_cumulated(hosts_cumulated_backfill(spark, data_dir))
+
+
 def host_activity_bitmask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host and month: bitmask of active days and their number."""
     return host_dates.host_activity_bitmask(_events(spark, data_dir))
@@ -354,3 +359,7 @@ HOST_ACTIVITY_REDUCED_VALIDATION_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS host, CAST(NULL AS DATE) AS month_start, CAST(NULL AS VARCHAR) AS metric_name,
        CAST(NULL AS VARCHAR) AS violation
 WHERE false"""
+
+HOSTS_CUMULATED_VALIDATION_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS host, CAST(NULL AS DATE) AS cur_date, CAST(NULL AS VARCHAR) AS violation
+WHERE false"""
