@@ -268,3 +268,29 @@ def test_host_list_validation_flags_each_problem(spark):
         ("gap", "missing_day"),
         ("shrunk", "not_extended"),
     }
+
+
+def test_empty_state_and_input_give_empty_typed_results(spark):
+    no_facts = spark.createDataFrame([], ACTOR_FILMS)
+    no_events = spark.createDataFrame([], WEB_EVENTS)
+    snap = A.cumulative_step(A.empty_snapshot(spark), no_facts, 2021)
+    assert snap.count() == 0 and snap.schema.simpleString() == A.empty_snapshot(spark).schema.simpleString()
+    hist = scd.scd2_step(scd.scd2_backfill(A.year_states(no_facts, 2020), 2020), snap, 2021)
+    assert hist.count() == 0 and hist.columns[-1] == "current_year"
+    reduced = spark.createDataFrame([], "host string, month_start date, metric_name string, metric_array array<int>")
+    assert monthly_arrays.monthly_array_step(reduced, no_events, "2023-01-05", "hit_array", "skip").count() == 0
+    hosts = spark.createDataFrame([], "host string, host_activity_datelist array<date>, cur_date date")
+    assert host_dates.hosts_cumulated_step(hosts, no_events, "2023-01-05").count() == 0
+
+
+def test_wide_user_ids_and_a_full_leap_february(spark):
+    # made-up events: a 20-digit user active on every day of February 2024
+    uid = Decimal("18446744073709551629")
+    ev = [("/", None, uid, Decimal(10), "h", T(2024, 2, d, 12), T(2024, 2, d, 12)) for d in range(1, 30)]
+    events = spark.createDataFrame(ev, WEB_EVENTS)
+    devices = spark.createDataFrame([(Decimal(10), "Lynx", 1, "os", "Desktop")], DEVICES)
+    lists = U.user_devices_datelist(events, devices)
+    masks = U.datelist_int(lists, "2024-02-01").collect()
+    assert [(r.user_id, r.datelist_int) for r in masks] == [(uid, {"Lynx": 536870911})]
+    decoded = U.decode_datelist_int(U.datelist_int(lists, "2024-02-01"), "2024-02-01").first()
+    assert decoded.active_days == 29 and decoded.active_dates[-1] == D(2024, 2, 29)
