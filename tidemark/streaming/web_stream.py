@@ -115,11 +115,19 @@ class DayCloser:
         return (latest - LATENESS).date() - ONE_DAY
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch body: land the batch, record its latest arrival, close complete days."""
-        accepted = on_time(batch).withColumn("event_date", F.to_date("event_time")).withColumn("batch_id", F.lit(batch_id))
-        write_partitions(accepted, self.landing, ["event_date", "batch_id"])
-        latest = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), F.max("received_at").alias("max_received"))
-        write_partitions(latest, self.clock, ["batch_id"])
+        """foreachBatch body: land the batch, record its latest arrival, close complete days.
+
+        The batch is read by two writes, so it is persisted for their
+        duration; a lost executor's blocks are recomputed from the source.
+        """
+        batch = batch.persist()
+        try:
+            accepted = on_time(batch).withColumn("event_date", F.to_date("event_time")).withColumn("batch_id", F.lit(batch_id))
+            write_partitions(accepted, self.landing, ["event_date", "batch_id"])
+            latest = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), F.max("received_at").alias("max_received"))
+            write_partitions(latest, self.clock, ["batch_id"])
+        finally:
+            batch.unpersist()
         self.close_through(self._horizon())
 
     def close_through(self, through: dt.date | None) -> None:
