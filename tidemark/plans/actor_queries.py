@@ -14,7 +14,7 @@ from tidemark.sources.tables import read_table
 
 # Last year of the film facts; the yearly jobs advance state up to it.
 LAST_YEAR = 2021
-# Year the reference history is built as of before the incremental step.
+# Year the stored history is built as of before the yearly step.
 HISTORY_YEAR = 2020
 
 
