@@ -154,21 +154,29 @@ def browser_daily_active_users(events: DataFrame, devices: DataFrame) -> DataFra
 
 
 def user_device_counts(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per signed-in user: distinct devices, those known to the lookup, distinct browsers."""
+    """Per signed-in user: distinct devices, those known to the lookup, distinct browsers.
+
+    Events are reduced to distinct (user, device) pairs, joined once to the
+    set of browsers of each known device (a few per device), and counted in
+    one aggregation per user.
+    """
     ud = events.filter(F.col("user_id").isNotNull()).select("user_id", "device_id").distinct()
-    known = devices.filter(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.lit(True).alias("_known"))
-    counts = ud.join(known, "device_id", "left").groupBy("user_id").agg(
-        F.count("device_id").alias("devices"), F.count("_known").alias("known_devices")
+    info = (
+        devices.filter(F.col("device_id").isNotNull())
+        .groupBy("device_id")
+        .agg(F.collect_set("browser_type").alias("_browsers"))
+    )
+    rows = ud.join(info, "device_id", "left").select(
+        "user_id",
+        "device_id",
+        F.col("_browsers").isNotNull().alias("_known"),
+        F.explode_outer("_browsers").alias("_browser"),
     )
-    browsers = (
-        ud.filter(F.col("device_id").isNotNull())
-        .join(browser_lookup(devices), "device_id", "inner")
-        .select("user_id", "browser_type").distinct()
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("browsers"))
+    return rows.groupBy("user_id").agg(
+        F.count_distinct("device_id").alias("devices"),
+        F.count_distinct(F.when(F.col("_known"), F.col("device_id"))).alias("known_devices"),
+        F.count_distinct("_browser").alias("browsers"),
     )
-    out = counts.join(browsers, "user_id", "left")
-    return out.select("user_id", "devices", "known_devices", F.coalesce("browsers", F.lit(0)).cast("long").alias("browsers"))
 
 
 def device_browser_conflicts(devices: DataFrame, events: DataFrame) -> DataFrame:
