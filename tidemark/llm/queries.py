@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import quality, repeats, simhash
+from . import decontaminate, encoding, html_text, quality, repeats, simhash, token_counts, warc
+from .shared import shared_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +46,45 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("sha256", "whole_sha256").alias("kept_sha256"),
     )
+
+
+def benchmark_passages_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, also with other numbers, names and units."""
+    documents, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontaminate.benchmark_passages(documents, benchmark).drop("text_hash")
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashes of every document's token ids and of the text that they decode to."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    there_and_back = encoding.decode_ids(encoding.encode_texts(documents, path), path)
+    return there_and_back.select(
+        "doc_id",
+        "n_tokens",
+        encoding.ids_sha256("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has, and whether that is too many for a context of 2048."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(documents, tokenizer_file("word_bpe_49k.json"), 2048).drop("text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(table(spark, data_dir, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to a new web archive in the shared folder, and read back by its address."""
+    pages = table(spark, data_dir, "pages")
+    folder = f"{shared_folder(spark)}/captures-{uuid.uuid4().hex}"
+    warc.write_archive(pages, folder)
+    return warc.read_captures(spark, folder, pages, with_payload=False).drop("payload")
