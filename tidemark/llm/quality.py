@@ -120,3 +120,8 @@ def judge_quality(df: DataFrame, text: str = "text") -> DataFrame:
     """
     names = [f.split()[0] for f in FIELDS.split(", ")]
     return add_fields(df, row_function(measure, FIELDS)(F.col(text)), names)
+
+
+def good_texts(df: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text the quality rules keep."""
+    return df.where(row_function(measure, FIELDS)(F.col(text))["kept"])

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, encoding, html_text, quality, repeats, simhash, token_counts, warc
+from . import decontaminate, encoding, html_text, licenses, quality, repeats, simhash, token_counts, warc
 from .shared import shared_folder
 
 
@@ -88,3 +88,8 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/captures-{uuid.uuid4().hex}"
     warc.write_archive(pages, folder)
     return warc.read_captures(spark, folder, pages, with_payload=False).drop("payload")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(table(spark, data_dir, "documents"))

@@ -266,3 +266,12 @@ def without_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     every = F.concat("spans", F.coalesce(F.col("matches").cast(f"array<{span}>"), F.array().cast(f"array<{span}>")))
     left = affected.join(compared, "text_id", "left").select("text_id", "packed", every.alias("spans")).where("size(spans) > 0")
     return left.select("text_id", row_function(cut, "n_removed long, n_spans long, kept binary")("packed", "spans").alias("x")).select("text_id", "x.*")
+
+
+def cut_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``df`` with texts that have lost what :func:`without_repeats` removes; a character cut in two goes too."""
+    rest = without_repeats(df, id, text).select(
+        F.col("text_id").alias("rest_id"), value_function(lambda kept: kept.decode("utf-8", "ignore"), "string")("kept").alias("rest")
+    )
+    joined = df.join(rest, text_id(df[text]) == rest["rest_id"], "left")
+    return joined.select(*(F.coalesce(rest["rest"], df[c]).alias(c) if c == text else df[c] for c in df.columns))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .shared import stored, value_function, whole_groups
+from .shared import free_name, stored, value_function, whole_groups
 
 SHINGLE_WORDS = 4
 SEED = 42
@@ -176,3 +176,16 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     return marked.join(named, "value").select(
         F.col("id").alias(id), F.col("value").alias("fingerprint"), F.col("component").alias("component_id")
     )
+
+
+def without_near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``df`` with one row of each group of near-duplicates: that with the smallest id.
+
+    A row without an id is known by its text, and comes before those with one. Of repeated rows one stays.
+    """
+    key = free_name(df, "key")
+    own = F.when(F.col(id).isNull(), -F.abs(F.shiftright(F.xxhash64(text), 1)) - 1).otherwise(F.col(id).cast("long"))
+    keyed = df.withColumn(key, own)
+    found = near_duplicates(keyed, key, text)
+    firsts = found.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
