@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .shared import add_fields
-from .vocabulary import MOST_KEPT, Chunks, Vocabulary
+from .vocabulary import MOST_KEPT, Chunks, Kept, Vocabulary
 
 
 class Encoder:
-    """Encodes and decodes with one byte-level vocabulary."""
+    """Encodes with one byte-level vocabulary."""
 
     def __init__(self, path: str):
         self.words = Vocabulary(path)
@@ -37,14 +37,9 @@ class Encoder:
         for token, number in self.words.ids.items():
             self.endings.add_word(token, (len(token), number))
         self.endings.make_automaton()
-        self.chunks = Chunks(self.encode_chunk)
+        self.word_ids, self.chunks = Kept(self.encode_word), Chunks(self.words, self.joined)
         self.stands: dict[int, bool] = {}
         self.borders: dict[tuple[int, int], bool] = {}
-        byte_of = byte_alphabet()
-        self.bytes = {
-            number: bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-            for token, number in {**self.words.ids, **self.words.added}.items()
-        }
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves the border between two neighbouring tokens as it is.
@@ -81,42 +76,40 @@ class Encoder:
             self.rank[left, right] = own
 
     def border(self, left: int, right: int) -> bool:
-        """As :meth:`compatible`, remembered: few pairs make up most of a corpus."""
-        known = self.borders.get((left, right))
-        if known is None:
-            if len(self.borders) >= MOST_KEPT:
-                self.borders.clear()
-            known = self.borders[left, right] = self.whole(right) and self.compatible(left, right)
-        return known
-
-    def encode_word(self, word: str) -> list[int]:
-        last: list[int | None] = [None] * len(word)
+        """Whether ``right`` can follow ``left``, remembered: few pairs make up most of a corpus."""
+        if len(self.borders) >= MOST_KEPT:
+            self.borders.clear()
+        found = self.borders[left, right] = self.whole(right) and self.compatible(left, right)
+        return found
+
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a word, as 32-bit integers."""
+        last: list[int] = [-1] * len(word)
         size = [0] * len(word)
+        known = self.borders.get
         for end, (length, token) in self.endings.iter(word):
-            begin = end - length
-            if last[end] is None and (
-                self.whole(token) if begin < 0 else last[begin] is not None and self.border(last[begin], token)
-            ):
+            if last[end] >= 0:
+                continue
+            if length > end:
+                fits = self.whole(token)
+            elif (before := last[end - length]) < 0:
+                continue
+            elif (fits := known((before, token))) is None:
+                fits = self.border(before, token)
+            if fits:
                 last[end], size[end] = token, length
         ids, at = [], len(word) - 1
         while at >= 0:
             ids.append(last[at])
             at -= size[at]
-        return ids[::-1]
+        return array("I", ids[::-1]).tobytes()
 
-    def encode_chunk(self, chunk: str) -> bytes:
-        """The ids of a piece of text, as 32-bit integers."""
-        ids: list[int] = []
-        for word, added in self.words.pieces(chunk):
-            ids += self.encode_word(word) if added is None else [added]
-        return array("I", ids).tobytes()
+    def joined(self, pieces: list[tuple[str, int | None]]) -> bytes:
+        return b"".join([self.word_ids[word] if added is None else array("I", [added]).tobytes() for word, added in pieces])
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(self.chunks.of(text or ""))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def byte_alphabet() -> dict[str, int]:
     """The byte that each character of a byte-level token stands for.
@@ -128,6 +121,20 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@cache
+def token_bytes(path: str) -> dict[int, bytes]:
+    """What each id stands for."""
+    words, byte_of = Vocabulary(path), byte_alphabet()
+    return {
+        number: bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+        for token, number in {**words.ids, **words.added}.items()
+    }
+
+
+def decode(ids: list[int], path: str) -> str:
+    return b"".join(map(token_bytes(path).__getitem__, ids)).decode("utf-8", "replace")
+
+
 @cache
 def encoder(path: str) -> Encoder:
     """One encoder per Python worker."""
@@ -139,7 +146,7 @@ def encoded(text: str | Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [encoder(path).encode(text) for text in texts.to_pylist()]
+        parts = [encoder(path).encode(text.as_py()) for text in texts]
         ends = np.cumsum([0, *(len(p) // 4 for p in parts)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))
 
@@ -151,10 +158,10 @@ def decoded(ids: str | Column, path: str) -> Column:
     """The text that a column of ids stands for; null for null."""
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if ids is None else encoder(path).decode(ids) for ids in lists.to_pylist()], pa.string())
+    def texts(lists: pa.Array) -> pa.Array:
+        return pa.array([decode(ids.as_py(), path) if ids.is_valid else None for ids in lists], pa.string())
 
-    return decode(ids)
+    return texts(ids)
 
 
 def ids_sha256(ids: str | Column) -> Column:

@@ -145,7 +145,7 @@ class Matches:
 
 def match_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(text_id, begin, end) of repeated parts, from rows (piece, text_id, place, before, after) sorted by piece."""
-    for table in whole_groups(batches, 1, 4000):
+    for table in whole_groups(batches, 1, 1500):
         group, before, after = table[0].to_numpy(), table[3].to_pylist(), table[4].to_pylist()
         for base in BASES:
             found = Matches(group, table[3], table[4], base)

@@ -82,7 +82,7 @@ def value_function(function: Callable, kind: str):
 
     @F.arrow_udf(kind)
     def apply(column: pa.Array) -> pa.Array:
-        return pa.array(map(function, column.to_pylist()), arrow)
+        return pa.array((function(value.as_py()) for value in column), arrow)
 
     return apply
 
@@ -93,7 +93,7 @@ def row_function(function: Callable[..., tuple], schema: str):
 
     @F.arrow_udf(schema)
     def apply(*columns: pa.Array) -> pa.Array:
-        rows = [function(*values) for values in zip(*(c.to_pylist() for c in columns), strict=True)]
+        rows = [function(*(value.as_py() for value in values)) for values in zip(*columns, strict=True)]
         parts = list(zip(*rows, strict=True)) if rows else [()] * kind.num_fields
         arrays = [pa.array(part, field.type) for part, field in zip(parts, kind, strict=True)]
         return pa.StructArray.from_arrays(arrays, fields=list(kind))

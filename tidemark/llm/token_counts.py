@@ -22,7 +22,7 @@ class Counter:
 
     def __init__(self, path: str):
         self.words = Vocabulary(path)
-        self.chunks, self.counts = Chunks(self.count_chunk), Kept(self.count_word)
+        self.counts, self.chunks = Kept(self.count_word), Chunks(self.words, self.total)
 
     def count_word(self, word: str) -> int:
         merges = self.words.merges
@@ -50,8 +50,8 @@ class Counter:
                         heappush(heap, (*merges[pair], left, pair))
         return size - merged
 
-    def count_chunk(self, chunk: str) -> int:
-        return sum(self.counts[word] if added is None else 1 for word, added in self.words.pieces(chunk))
+    def total(self, pieces: list[tuple[str, int | None]]) -> int:
+        return sum([self.counts[word] if added is None else 1 for word, added in pieces])
 
     def count(self, text: str | None) -> int:
         return sum(self.chunks.of(text or ""))

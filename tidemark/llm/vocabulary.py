@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 # Control characters that Python takes for white space and tokenizer patterns don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 CHUNK = re.compile(r"\s*\S+|\s+")
-MOST_KEPT = 400_000
+MOST_KEPT = 250_000
+LONG = 50  # longer strings are not kept
 
 
 class Vocabulary:
@@ -58,35 +59,62 @@ class Vocabulary:
 
 
 class Kept(dict):
-    """What a function gives for each string, kept while the string stays in use.
-
-    Once :data:`MOST_KEPT` values are there, those are set aside, and what has not been
-    used again when as many new ones have come is dropped.
-    """
+    """What a function gives for each word, kept until there are :data:`MOST_KEPT`."""
 
     def __init__(self, function: Callable[[str], object]):
         super().__init__()
-        self.function, self.aside = function, {}
+        self.function = function
 
-    def __missing__(self, key: str) -> object:
-        value = self.aside.get(key)
-        if value is None:
-            value = self.function(key)
-        if len(key) < 50:
+    def __missing__(self, word: str) -> object:
+        value = self.function(word)
+        if len(word) < LONG:
             if len(self) >= MOST_KEPT:
-                self.aside = dict(self)
                 self.clear()
-            self[key] = value
+            self[word] = value
         return value
 
 
-class Chunks(Kept):
-    """Values for chunks of text: a run of white space and what follows it up to the next.
+class Chunks:
+    """Values for the chunks of texts: a run of white space and what follows it up to the next.
 
-    No word spans two chunks.
+    No word spans two chunks, so what is known of a chunk holds wherever it occurs, and the new
+    chunks of a text are split into words in one go.
     """
 
+    def __init__(self, vocabulary: Vocabulary, value: Callable[[list], object]):
+        self.vocabulary, self.value = vocabulary, value
+        self.known: dict[str, object] = {}
+
     def of(self, text: str) -> list:
+        """The values of a text's chunks, in order."""
         if SEPARATORS.search(text):
-            return [self.function(text)]
-        return [*map(self.__getitem__, CHUNK.findall(text))]
+            return [self.value(self.vocabulary.pieces(text))]
+        chunks = CHUNK.findall(text)
+        if new := set(chunks).difference(self.known):
+            if len(self.known) >= MOST_KEPT:
+                self.known.clear()
+                new = set(chunks)
+            self.learn(new)
+        values = [*map(self.known.__getitem__, chunks)]
+        for chunk in new:
+            if len(chunk) >= LONG:
+                del self.known[chunk]
+        return values
+
+    def learn(self, new: set[str]) -> None:
+        words = self.vocabulary
+        plain = []
+        for chunk in new:
+            if words.split_added.search(chunk) or not chunk[0].isspace() or chunk.isspace():
+                self.known[chunk] = self.value(words.pieces(chunk))
+            else:
+                plain.append(chunk)
+        texts = [*map(words.normalizer.normalize_str, plain)] if words.normalizer else plain
+        found = words.pre_tokenizer.pre_tokenize_str("".join(texts))
+        at = end = 0
+        for chunk, text in zip(plain, texts, strict=True):
+            end += len(text)
+            begin = at
+            while at < len(found) and found[at][1][0] < end:
+                at += 1
+            self.known[chunk] = self.value([(word, None) for word, _ in found[begin:at]])
