@@ -159,7 +159,9 @@ def decoded(ids: str | Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        return pa.array([decode(ids.as_py(), path) if ids.is_valid else None for ids in lists], pa.string())
+        values, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
+        parts = zip(lists.is_valid().to_pylist(), ends, ends[1:], strict=False)
+        return pa.array([decode(values[a:b].tolist(), path) if valid else None for valid, a, b in parts], pa.string())
 
     return texts(ids)
 
