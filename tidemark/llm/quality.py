@@ -29,7 +29,7 @@ MAX_ODD_CHUNKS = 0.25
 
 # Texts of at least so many bytes must have a ratio of at least low and at most high.
 # Below 128 bytes the frame's own bytes outweigh the text, so nothing is judged.
-BANDS = [(128, 0.33, 1.10), (512, 0.30, 0.95), (2048, 0.27, 0.85), (8192, 0.22, 0.80), (65536, 0.16, 0.78)]
+BANDS = [(128, 0.33, 1.10), (512, 0.30, 0.95), (2048, 0.27, 0.72), (8192, 0.22, 0.68), (65536, 0.16, 0.66)]
 
 FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
