@@ -23,7 +23,7 @@ def test_churn_beats_majority_on_held_out_users(spark):
 
 
 def test_next_class_beats_majority_on_later_years(spark, sf001):
-    scored = M.actor_next_class_model(spark, sf001).filter("holdout")
+    scored = M.actor_next_class_model(spark, sf001).filter("holdout and next_class is not null")
     acc = scored.agg(F.avg((F.col("predicted_class") == F.col("next_class")).cast("double"))).first()[0]
     top = scored.groupBy("next_class").count().agg(F.max("count")).first()[0] / scored.count()
     assert acc > top + 0.2
@@ -41,8 +41,17 @@ def test_forecast_beats_zero_on_a_held_out_week(spark, sf001):
     assert r.mae < 0.9 * r.zero_mae
 
 
-def test_forecast_covers_every_recent_host_for_seven_days(spark, sf001):
+def test_forecast_covers_every_host_for_seven_days(spark, sf001):
     out = M.host_traffic_forecast(spark, sf001)
     per_host = out.groupBy("host").count()
     assert per_host.filter(F.col("count") != 7).count() == 0
     assert out.filter(F.col("forecast_hits") < 0).count() == 0
+    events = spark.read.parquet(os.path.join(sf001, "web_events.parquet"))
+    hosts = daily_host_metrics(events).filter("activity_date between '2023-01-01' and '2023-03-31'").select("host").distinct()
+    assert per_host.count() == hosts.count()
+
+
+def test_next_class_is_predicted_where_it_is_not_known_yet(spark, sf001):
+    last = M.actor_next_class_model(spark, sf001).filter("current_year = 2021")
+    assert last.count() > 0
+    assert last.filter("next_class is not null or predicted_class is null").count() == 0

@@ -90,7 +90,7 @@ def churn_model(features: DataFrame) -> DataFrame:
 
 
 def next_class_features(facts: DataFrame, through: int) -> DataFrame:
-    """Per actor and year: the year's state and history, and the next year's class as label."""
+    """Per actor and year: the year's state and history, and the next year's class as label; null where it isn't known yet."""
     states = A.year_states(facts, through)
     scores = A.actor_year_scores(facts).select("actorid", F.col("year").alias("current_year"), "score", "film_count", "votes_total")
     w = Window.partitionBy("actorid").orderBy("current_year")
@@ -107,7 +107,7 @@ def next_class_features(facts: DataFrame, through: int) -> DataFrame:
         F.sum(F.col("is_active").cast("int")).over(running).cast("double").alias("active_years"),
         F.lead("quality_class").over(w).alias("next_class"),
     )
-    return rows.filter(F.col("next_class").isNotNull())
+    return rows
 
 
 def next_class_model(features: DataFrame, train_through: int) -> DataFrame:
@@ -115,14 +115,14 @@ def next_class_model(features: DataFrame, train_through: int) -> DataFrame:
 
     Columns: actorid, current_year, next_class, predicted_class, holdout.
     """
-    labels = StringIndexer(inputCol="next_class", outputCol="label", stringOrderType="alphabetAsc")
+    labels = StringIndexer(inputCol="next_class", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep")
     cats = StringIndexer(inputCols=["class_now", "class_prev"], outputCols=["now_idx", "prev_idx"], stringOrderType="alphabetAsc", handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["now_idx", "prev_idx"], outputCols=["now_vec", "prev_vec"], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=["now_vec", "prev_vec", "active", "score", "films_year", "films_total", "active_years"], outputCol="features"
     )
     lr = LogisticRegression(family="multinomial", maxIter=100, regParam=0.001)
-    train = features.filter(F.col("current_year") <= train_through)
+    train = features.filter((F.col("current_year") <= train_through) & F.col("next_class").isNotNull())
     model = Pipeline(stages=[labels, cats, onehot, assembler, lr]).fit(train)
     label_names = model.stages[0].labels
     lookup = F.element_at(F.array(*[F.lit(n) for n in label_names]), F.col("prediction").cast("int") + 1)
@@ -136,21 +136,29 @@ def next_class_model(features: DataFrame, train_through: int) -> DataFrame:
     )
 
 
-def weekday_profile_forecast(events: DataFrame, history_start, history_end, horizon_start, horizon_days: int, weeks: int = 4) -> DataFrame:
+def weekday_profile_forecast(
+    events: DataFrame, history_start, history_end, horizon_start, horizon_days: int, fading: float = 0.8
+) -> DataFrame:
     """Per host, daily hits for ``horizon_days`` days from ``horizon_start``.
 
     The forecast for a date is the host's mean deduplicated hits on the same
-    weekday over the last ``weeks`` weeks of the history, quiet days counted
-    as zero. Hosts with a hit in those weeks are forecast. Everything is a
-    grouped aggregate: one row per host, weekday and history day at most.
+    weekday over the whole history, quiet days counted as zero. Each week
+    back counts ``fading`` times as much as the week after it. Every host with a hit in the history
+    is forecast. Everything is a grouped aggregate: one row per host, weekday and history day at most.
     """
-    history_end, horizon_start = as_date(history_end), as_date(horizon_start)
-    window_start = history_end - dt.timedelta(days=7 * weeks - 1)
-    daily = daily_host_metrics(events.filter(in_days("event_time", max(as_date(history_start), window_start), history_end)))
-    per_weekday = daily.groupBy("host", F.dayofweek("activity_date").alias("weekday")).agg(F.sum("hits").alias("_hits"))
-    hosts = daily.select("host").distinct()
+    history_start, history_end, horizon_start = as_date(history_start), as_date(history_end), as_date(horizon_start)
+    weeks_ago = lambda day: F.floor(F.datediff(F.lit(history_end), day) / 7)
+    daily = daily_host_metrics(events.filter(in_days("event_time", history_start, history_end)))
+    per_weekday = daily.groupBy("host", F.dayofweek("activity_date").alias("weekday")).agg(
+        F.sum(F.col("hits") * F.pow(F.lit(fading), weeks_ago("activity_date"))).alias("_hits")
+    )
+    hosts = per_weekday.select("host").distinct()
     horizon = hosts.select(
         "host", F.explode(F.sequence(F.lit(horizon_start), F.lit(horizon_start + dt.timedelta(days=horizon_days - 1)))).alias("forecast_date")
     ).withColumn("weekday", F.dayofweek("forecast_date"))
+    weights = [0.0] * 7
+    for ago in range((history_end - history_start).days + 1):
+        weights[(history_end - dt.timedelta(days=ago)).isoweekday() % 7] += fading ** (ago // 7)
+    weight = F.element_at(F.array(*map(F.lit, weights)), F.col("weekday"))
     out = horizon.join(per_weekday, ["host", "weekday"], "left")
-    return out.select("host", "forecast_date", (F.coalesce("_hits", F.lit(0)) / F.lit(float(weeks))).alias("forecast_hits"))
+    return out.select("host", "forecast_date", F.when(weight > 0, F.coalesce("_hits", F.lit(0.0)) / weight).otherwise(0.0).alias("forecast_hits"))

@@ -107,6 +107,12 @@ def datelist_int_json(masks: DataFrame) -> DataFrame:
     return masks.select("user_id", to_compact_json("datelist_int").alias("datelist_int_json"))
 
 
+# JSON text of an object whose values are arrays of strings, and nothing after it.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_ARRAY = rf"\[\s*(?:{_STRING}\s*(?:,\s*{_STRING}\s*)*+)?\]"
+OBJECT_OF_ARRAYS = rf"(?s)^\s*\{{\s*(?:{_STRING}\s*:\s*{_ARRAY}\s*(?:,\s*{_STRING}\s*:\s*{_ARRAY}\s*)*+)?\}}\s*$"
+
+
 def datelist_from_json(texts: DataFrame, text_col: str = "datelist_json") -> tuple[DataFrame, DataFrame]:
     """Parse JSON objects of 'YYYY-MM-DD' arrays back into typed maps.
 
@@ -121,7 +127,8 @@ def datelist_from_json(texts: DataFrame, text_col: str = "datelist_json") -> tup
     )
     checked = raw.withColumn("_d", parsed_dates).withColumn(
         "_ok",
-        F.col("_m").isNotNull()
+        F.coalesce(F.col(text_col).rlike(OBJECT_OF_ARRAYS), F.lit(False))
+        & F.col("_m").isNotNull()
         & F.coalesce(
             F.forall(F.map_values("_d"), lambda arr: arr.isNotNull() & F.forall(arr, lambda d: d.isNotNull())),
             F.lit(False),

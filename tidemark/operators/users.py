@@ -80,7 +80,10 @@ def monthly_retention(events: DataFrame, start, end) -> DataFrame:
         F.col("cohort_month").between(F.lit(first), F.lit(last)) & F.col("activity_month").between(F.lit(first), F.lit(last))
     )
     active = in_range.groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("active_users"))
-    sizes = active.filter(F.col("cohort_month") == F.col("activity_month")).select(
-        "cohort_month", F.col("active_users").alias("cohort_users")
+    # Every later month has a row, also one in which nobody of the cohort came back.
+    later = F.explode(F.sequence("cohort_month", F.lit(last), F.expr("interval 1 month"))).alias("activity_month")
+    sizes = active.filter(F.col("cohort_month") == F.col("activity_month"))
+    pairs = sizes.select("cohort_month", F.col("active_users").alias("cohort_users"), later)
+    return pairs.join(active, ["cohort_month", "activity_month"], "left").select(
+        "cohort_month", "activity_month", "cohort_users", F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users")
     )
-    return active.join(sizes, "cohort_month").select("cohort_month", "activity_month", "cohort_users", "active_users")

@@ -8,10 +8,12 @@ without writing; the ``run_*`` jobs write them.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.ingest import ingest, split_quarantine
+from tidemark.sources.ingest import ingest, replace_table, split_quarantine
 from tidemark.sources.schemas import ACTOR_FILMS, DEVICES, WEB_EVENTS
 from tidemark.sources.tables import read_declared, table_path
 
@@ -54,24 +56,29 @@ def devices_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _devices_split(spark, table_path(data_dir, "devices"))[0].distinct()
 
 
+def load_name(source: str) -> str:
+    """A short name for the files of one load, the same whenever they are loaded."""
+    return hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+
+
 def run_actor_films_ingest(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
     """Load film facts into ``table`` partitioned by year; rejects go to ``quarantine``."""
     good, bad = _actor_films_split(spark, source)
-    ingest(good, bad, table, quarantine, partition_by=["year"])
-    return spark.read.parquet(table)
+    ingest(good, bad, table, quarantine, load_name(source), ["year"])
+    return spark.read.parquet(table).drop("load_id")
 
 
 def run_web_events_ingest(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
     """Load web events into ``table`` partitioned by event_date; rows without event time go to ``quarantine``."""
     good, bad = _web_events_split(spark, source)
-    ingest(good, bad, table, quarantine, partition_by=["event_date"])
-    return spark.read.parquet(table)
+    ingest(good, bad, table, quarantine, load_name(source), ["event_date"])
+    return spark.read.parquet(table).drop("load_id")
 
 
 def run_devices_ingest(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
     """Replace the device lookup at ``table`` with distinct rows that have a browser."""
     good, bad = _devices_split(spark, source)
-    ingest(good, bad, table, quarantine, distinct=True)
+    replace_table(good, bad, table, quarantine)
     return spark.read.parquet(table)
 
 

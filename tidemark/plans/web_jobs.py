@@ -124,6 +124,24 @@ class ReducedStore:
         entries = self.spark.createDataFrame([(m, min(days), max(days)) for m in metrics], LOG_SCHEMA)
         entries.coalesce(1).write.mode("append").parquet(self.log)
 
+    def _state_before(self, metric: str, month: dt.date, day: dt.date, gap: str) -> DataFrame:
+        """The month's rows as they were before ``day``, which may have been loaded together with later days.
+
+        Arrays with a zero for each quiet day can be cut to the days before. Without those zeros
+        they can't, and the job refuses to go on.
+        """
+        before = day - ONE_DAY
+        stored = self.spark.read.option("basePath", self.data).parquet(self.data).filter(
+            (F.col("metric_name") == metric) & (F.col("month_start") == F.lit(month)) & (F.col("loaded_through") >= F.lit(before))
+        )
+        version = stored.agg(F.min("loaded_through")).first()[0]
+        if version is None or version == before:
+            return self._version(metric, month, before)
+        if gap != "zero":
+            raise MissingState(f"{metric} is stored as of {version}, not {before}; reload the month from its start")
+        cut = self._version(metric, month, version).withColumn("metric_array", F.slice("metric_array", 1, before.day))
+        return cut.filter(F.exists("metric_array", lambda n: n > 0))
+
     def load_day(self, events: DataFrame, day, metric: str, gap: str = "zero", bootstrap: bool = False) -> DataFrame:
         """Load ``day`` for ``metric``: an upsert of the month's rows, stored as the day's version."""
         day = as_date(day)
@@ -131,7 +149,7 @@ class ReducedStore:
         if day.day == 1:
             prior = self.spark.createDataFrame([], HOST_ACTIVITY_REDUCED)
         elif day - ONE_DAY in self.loaded_days(metric):
-            prior = self._version(metric, month, day - ONE_DAY)
+            prior = self._state_before(metric, month, day, gap)
         elif bootstrap:
             prior = self.spark.createDataFrame([], HOST_ACTIVITY_REDUCED)
         else:

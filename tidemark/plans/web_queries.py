@@ -321,9 +321,12 @@ WITH um AS (
 ),
 cohort AS (SELECT user_id, min(m) AS cohort_month FROM um GROUP BY user_id),
 sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohort GROUP BY cohort_month)
-SELECT c.cohort_month, um.m AS activity_month, s.cohort_users, count(*) AS active_users
-FROM cohort c JOIN um USING (user_id) JOIN sizes s USING (cohort_month)
-WHERE c.cohort_month BETWEEN DATE '2023-01-01' AND DATE '2023-03-01' AND um.m BETWEEN DATE '2023-01-01' AND DATE '2023-03-01'
+SELECT s.cohort_month, CAST(m.m AS DATE) AS activity_month, s.cohort_users, count(um.user_id) AS active_users
+FROM sizes s
+JOIN generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2023-03-01', INTERVAL 1 MONTH) m(m) ON m.m >= s.cohort_month
+JOIN cohort c ON c.cohort_month = s.cohort_month
+LEFT JOIN um ON um.user_id = c.user_id AND um.m = m.m
+WHERE s.cohort_month BETWEEN DATE '2023-01-01' AND DATE '2023-03-01'
 GROUP BY ALL"""
 
 WEB_EVENTS_KEY_VIOLATIONS_SQL = """

@@ -28,23 +28,18 @@ def split_quarantine(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> tupl
     return good, bad
 
 
-def ingest(
-    good: DataFrame,
-    bad: DataFrame,
-    table_path: str,
-    quarantine_path: str,
-    partition_by: Sequence[str] = (),
-    distinct: bool = False,
-) -> None:
-    """Write ``good`` to ``table_path`` and ``bad`` to ``quarantine_path``.
-
-    With ``partition_by`` the write replaces only the partitions present in
-    ``good`` (dynamic overwrite), so loading the same files again leaves both
-    tables unchanged and other partitions intact. Without it the whole table
-    is replaced.
+def ingest(good: DataFrame, bad: DataFrame, table_path: str, quarantine_path: str, load: str, partition_by: Sequence[str]) -> None:
+    """Add one load to the table at ``table_path``, and its rejects to ``quarantine_path``.
+
+    Both are partitioned by ``load_id``, which ``load`` names, the table also by ``partition_by``. So
+    other loads keep their rows, also of the same dates, and repeating a load replaces its own.
     """
-    writer = (good.distinct() if distinct else good).write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(table_path)
+    for rows, path, columns in ((good, table_path, partition_by), (bad, quarantine_path, ())):
+        written = rows.withColumn("load_id", F.lit(load)).write.mode("overwrite")
+        written.option("partitionOverwriteMode", "dynamic").partitionBy("load_id", *columns).parquet(path)
+
+
+def replace_table(good: DataFrame, bad: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Replace a lookup table by the distinct rows of ``good``, and its rejects by ``bad``."""
+    good.distinct().write.mode("overwrite").parquet(table_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
