@@ -44,7 +44,7 @@ class Codes(dict):
     """The code of each token: that of its placeholder, or of the word in small letters."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         if token[0].isdigit():
             code = NUMBER

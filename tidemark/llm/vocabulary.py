@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 # Control characters that Python takes for white space and tokenizer patterns don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 CHUNK = re.compile(r"\s*\S+|\s+")
-MOST_KEPT = 250_000
+MOST_KEPT = 150_000
 LONG = 50  # longer strings are not kept
 
 
