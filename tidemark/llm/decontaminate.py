@@ -23,7 +23,7 @@ MIN_LITERALS = 4  # words in a window that are no placeholders
 MIN_TOKENS = 13  # what has to line up, or the whole item if it is shorter
 FILTER_BITS = 22
 
-TOKEN = re.compile(r"\d+(?:[.,:]\d+)*|[^\W\d_]+|[%$€£°]")
+TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,:]\d+)*|[%$€£°]")
 UNITS = frozenset(
     "% $ € £ ° mm cm m km in inch inches ft foot feet yard yards mile miles mg g kg lb lbs oz ton tons ml l "
     "liter liters litre litres s sec second seconds min minute minutes h hour hours day days week weeks month "

@@ -98,4 +98,5 @@ def row_function(function: Callable[..., tuple], schema: str):
         arrays = [pa.array(part, field.type) for part, field in zip(parts, kind, strict=True)]
         return pa.StructArray.from_arrays(arrays, fields=list(kind))
 
-    return apply
+    # Else the planner would copy this into filters on its fields and run it again for each.
+    return apply.asNondeterministic()
