@@ -42,6 +42,19 @@ def test_yearly_load_publishes_checked_history(spark, sf001, scratch):
     assert _rows(actor_jobs.history_table(spark, hist).read(2020)) == before
 
 
+def test_yearly_load_publishes_nothing_if_the_history_has_duplicate_keys(spark, sf001, scratch):
+    facts = spark.read.parquet(os.path.join(sf001, "actor_films.parquet"))
+    snaps, hist = f"{scratch}/actors", f"{scratch}/history"
+    actor_jobs.backfill_snapshots(spark, facts, snaps, 2020)
+    table = actor_jobs.history_table(spark, hist)
+    good = scd.scd2_backfill(actor_jobs.snapshot_table(spark, snaps).read_upto(2020), 2020)
+    table.write(good.unionByName(good))
+    with pytest.raises(actor_jobs.KeyViolation):
+        actor_jobs.yearly_actor_load(spark, facts, snaps, hist, 2021)
+    assert not actor_jobs.snapshot_table(spark, snaps).has(2021)
+    assert not table.has(2021)
+
+
 def test_host_dates_catch_up_equals_backfill_and_resumes(spark, sf001, scratch):
     events = spark.read.parquet(os.path.join(sf001, "web_events.parquet"))
     path = f"{scratch}/hosts"

@@ -51,6 +51,16 @@ def write_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) -> N
     )
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is stored there; other read errors are raised."""
+    try:
+        return spark.read.option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class PeriodTable:
     """A state table with one partition per period (a year or a day)."""
 
@@ -61,10 +71,7 @@ class PeriodTable:
         self.columns = columns
 
     def _scan(self) -> DataFrame | None:
-        try:
-            return self.spark.read.option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
-            return None
+        return read_stored(self.spark, self.path)
 
     def periods(self) -> list:
         """Stored periods, ascending: a small list, one value per partition."""

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.dates import as_date, in_days
 from tidemark.operators import host_dates, monthly_arrays, user_activity
-from tidemark.plans.state import MissingState, PeriodTable, write_partitions
+from tidemark.plans.state import MissingState, PeriodTable, read_stored, write_partitions
 from tidemark.sources.schemas import HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED, USER_DEVICES_CUMULATED
 
 ONE_DAY = dt.timedelta(days=1)
@@ -93,9 +93,8 @@ class ReducedStore:
 
     def loaded_days(self, metric: str) -> list[dt.date]:
         """Days loaded for ``metric``, ascending; the log holds one small row per load."""
-        try:
-            log = self.spark.read.parquet(self.log)
-        except Exception:
+        log = read_stored(self.spark, self.log)
+        if log is None:
             return []
         days = set()
         for r in log.filter(F.col("metric_name") == metric).collect():
@@ -104,11 +103,9 @@ class ReducedStore:
 
     def _versions(self, metrics: list[str], month: dt.date, day: dt.date) -> DataFrame:
         """Rows of ``metrics`` for ``month`` as stored after loading ``day``."""
-        empty = self.spark.createDataFrame([], HOST_ACTIVITY_REDUCED)
-        try:
-            data = self.spark.read.option("basePath", self.data).parquet(self.data)
-        except Exception:
-            return empty
+        data = read_stored(self.spark, self.data)
+        if data is None:
+            return self.spark.createDataFrame([], HOST_ACTIVITY_REDUCED)
         part = data.filter(
             F.col("metric_name").isin(metrics) & (F.col("month_start") == F.lit(month)) & (F.col("loaded_through") == F.lit(day))
         )
