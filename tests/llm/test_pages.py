@@ -35,6 +35,20 @@ def test_article_text(pages):
     assert html_text.extract_text(pages.where("false")).count() == 0
 
 
+def test_words_in_tags_do_not_hide_an_article():
+    story = "<h1>A title</h1>" + "<p>A paragraph that is long enough to count as text of the story on this page.</p>" * 3
+    text = html_text.main_text(story)
+    assert text.count("\n") == 3
+    more = "<div class='sidebar'>Elsewhere on this site</div><p>" + "More text. " * 60
+    for tag in ("div style='overflow:hidden'", "div data-role=hidden title='role=search'", "div class='content has-sidebar'", "div id=no-comments"):
+        assert html_text.main_text(f"<{tag}>{story}</div>{more}").startswith(f"{text}\nMore text.")
+    for tag in ("div class=modal", "div hidden", "form"):
+        assert html_text.main_text(f"<{tag}><article>{story}</article></{tag.split()[0]}>") == text
+        assert html_text.main_text(f"<{tag}>{story}</{tag.split()[0]}><p>Bye").startswith(text)
+    comments = "<div class=comments><article class=comment><p>I liked this, thank you so much for writing it.</article></div>"
+    assert html_text.main_text(story + comments) == text
+
+
 def test_archive_round_trip(spark, pages):
     folder = f"{shared_folder(spark)}/captures-{uuid4().hex}"
     warc.write_archive(pages, folder)

@@ -34,15 +34,28 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ARTICLE = frozenset("article main".split())
 OUTSIDE = frozenset("head title nav header footer aside form dialog menu button fieldset".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-# Parts of class names and ids that mark what is no part of an article.
+# Whole class names and ids that mark what is no part of an article.
 MARKS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent "
     "gdpr notice notices alert sidebar aside menu nav navbar navigation breadcrumb breadcrumbs header masthead footer "
     "comment comments disqus reply replies share sharing social related recommended newsletter subscribe subscription "
-    "signup login popup modal overlay widget toolbar pagination pager".split()
+    "signup login popup modal overlay widget toolbar pagination pager "
+    "ad-box ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle cookie-banner cookie-bar cookie-consent cookie-notice "
+    "site-header site-footer site-nav site-navigation page-header page-footer main-nav main-menu nav-menu nav-bar side-bar "
+    "left-sidebar right-sidebar sidebar-left sidebar-right widget-area comment-list comments-area comment-form comment-body "
+    "disqus_thread share-buttons social-share social-links related-posts related-articles newsletter-signup".split()
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
-WORD = re.compile(r"[A-Za-z]+")
+COMMENTS = frozenset("comment comment-body reply".split())  # each is often an article element, too
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+
+
+def attribute_values(attributes: str) -> dict[str, str]:
+    """The attributes of a tag by name, in small letters; of repeated names the first counts."""
+    return {key.lower(): "".join(values).lower() for key, *values in reversed(ATTRIBUTE.findall(attributes))}
+
+
+def names(found: dict[str, str]) -> set[str]:
+    return {*found.get("class", "").split(), *found.get("id", "").split()}
 
 
 def outside(name: str, attributes: str) -> bool:
@@ -51,15 +64,49 @@ def outside(name: str, attributes: str) -> bool:
         return True
     if name in ARTICLE or name in ("html", "body") or not attributes:
         return False
-    for key, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        if key.lower() == "role" and value in ROLES:
-            return True
-        if key.lower() == "hidden" or key.lower() == "aria-hidden" and value == "true":
-            return True
-        if key.lower() in ("class", "id") and any(w in MARKS for part in value.split() for w in WORD.findall(part)):
-            return True
-    return False
+    found = attribute_values(attributes)
+    hidden = "hidden" in found or found.get("aria-hidden") == "true"
+    return hidden or not ROLES.isdisjoint(found.get("role", "").split()) or not MARKS.isdisjoint(names(found))
+
+
+def outside_elements(html: str, tags: list[re.Match]) -> set[int]:
+    """Which tags open an element to leave out.
+
+    It is marked as no part of the article, and holds neither an article nor most of the page's text.
+    """
+    open_: list[tuple[str, int, bool, int, int]] = []  # name, tag, outside, text and articles before it
+    marked: list[tuple[int, str, int, int]] = []
+    size = articles = inside = at = 0
+
+    def close(depth: int) -> None:
+        nonlocal inside
+        while len(open_) > depth:
+            name, number, is_outside, size_before, articles_before = open_.pop()
+            inside -= name in ARTICLE
+            if is_outside:
+                marked.append((number, name, size - size_before, articles - articles_before))
+
+    for number, tag in enumerate(tags):
+        size += len(html[at : tag.start()].strip())
+        at = tag.end()
+        if not tag["name"]:
+            continue
+        name, attributes = tag["name"].lower(), tag["attributes"]
+        if name in VOID or attributes.endswith("/"):
+            continue
+        if tag["close"]:
+            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
+            if depth is not None:
+                close(depth)
+            continue
+        is_outside = not (name == "header" and inside) and outside(name, attributes)
+        if name not in ("p", "li") or is_outside:
+            open_.append((name, number, is_outside, size, articles))
+            inside += name in ARTICLE
+            articles += name in ARTICLE and COMMENTS.isdisjoint(names(attribute_values(attributes)))
+    size += len(html[at:].strip())
+    close(0)
+    return {number for number, name, held, own in marked if name == "title" or not own and held * 2 <= size}
 
 
 def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
@@ -81,7 +128,9 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
         text.clear()
         linked = 0
 
-    for tag in TAG.finditer(html):
+    tags = list(TAG.finditer(html))
+    left_out = outside_elements(html, tags)
+    for number, tag in enumerate(tags):
         if not skip:
             text.append(html[at : tag.start()])
             linked += tag.start() - at if links else 0
@@ -101,13 +150,12 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
                 other, was_outside, was_article = open_.pop()
                 skip, article, links = skip - was_outside, article - was_article, links - (other == "a")
         elif name not in ("p", "li"):  # these are often left open, and hold no blocks
-            title = name == "header" and article > 0
-            kind = (name, not title and outside(name, tag["attributes"]), name in ARTICLE)
+            kind = (name, number in left_out, name in ARTICLE)
             if kind[1] and not skip and name not in INLINE:
                 end_line(blank=True)
             open_.append(kind)
             skip, article, links = skip + kind[1], article + kind[2], links + (name == "a")
-        elif outside(name, tag["attributes"]):
+        elif number in left_out:
             open_.append((name, True, False))
             skip += 1
     if not skip:
