@@ -49,6 +49,16 @@ def test_words_in_tags_do_not_hide_an_article():
     assert html_text.main_text(story + comments) == text
 
 
+def test_a_story_beside_article_cards():
+    story = "".join(f"<p>Paragraph {i} of a story that is long enough to count as text on this page.</p>" for i in range(4))
+    cards = "".join(f"<article><h3>Card {i}</h3><p>Read more</p></article>" for i in range(5))
+    text = html_text.main_text(story)
+    assert text.count("\n") == 3
+    for page in (f"<div>{story}</div>{cards}", f"{cards}<div><h1>A title</h1>{story}</div>", f"<div>{story}</div><article><p>Read more</article>"):
+        assert html_text.main_text(page).removeprefix("A title\n") == text
+    assert html_text.main_text(f"<article>{story}</article><p>Written by a person who also wrote other things, some of them on this page.") == text
+
+
 def test_archive_round_trip(spark, pages):
     folder = f"{shared_folder(spark)}/captures-{uuid4().hex}"
     warc.write_archive(pages, folder)

@@ -4,11 +4,14 @@ Markup is stripped so that every block element gives one line. Text that is
 marked as no part of the article, such as menus, adverts or comments, leaves one empty line
 behind, and lines made of links count as empty. The lengths of the lines summed over a sliding window then surge
 where the article begins and dive to nothing where it ends; what lies between is kept.
+Each <article> has windows of its own, as it can be the story or just a card that leads to another page. Only the
+one with the page's title, or with most of its text, weighs more than other text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -17,7 +20,9 @@ from pyspark.sql import functions as F
 from .shared import add_fields, row_function
 
 WINDOW = 3
-SURGE = 80  # characters in a window of lines, where the page doesn't mark its article
+SURGE = 80  # characters in a window of lines
+WEIGHT = SURGE  # of a character in the main article, so that a short one surges, too
+LONE = 10 * SURGE  # characters that a line needs to count beside a main article, if no text is next to it
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*(?:>|\Z)"
@@ -109,13 +114,16 @@ def outside_elements(html: str, tags: list[re.Match]) -> set[int]:
     return {number for number, name, held, own in marked if name == "title" or not own and held * 2 <= size}
 
 
-def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
-    """The lines of a page, how many characters of each count, and whether it is marked as article text."""
-    lines, lengths, marked = [], [], []
+def page_lines(html: str) -> tuple[list[str], list[bool], list[int], set[int]]:
+    """The lines of a page, whether each is made of links, and its article, by number; 0 is outside of all.
+
+    Last come the numbers of those that have a main heading.
+    """
+    lines, links_only, articles, titled = [], [], [], set()
     text: list[str] = []
     linked = 0
     open_: list[tuple[str, bool, bool]] = []  # name, outside, article
-    skip = article = links = at = 0
+    skip = article = links = at = count = 0
 
     def end_line(blank: bool = False) -> None:
         nonlocal linked
@@ -123,8 +131,8 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
         if not line and not blank:
             return
         lines.append(line)
-        lengths.append(len(line) if linked * 2 <= len(line) or article else 0)
-        marked.append(article > 0 and bool(line))
+        links_only.append(linked * 2 > len(line))
+        articles.append(count if article else 0)
         text.clear()
         linked = 0
 
@@ -154,6 +162,9 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
             if kind[1] and not skip and name not in INLINE:
                 end_line(blank=True)
             open_.append(kind)
+            count += kind[2] and not article
+            if name == "h1" and not skip:
+                titled.add(count if article else 0)
             skip, article, links = skip + kind[1], article + kind[2], links + (name == "a")
         elif number in left_out:
             open_.append((name, True, False))
@@ -161,24 +172,44 @@ def page_lines(html: str) -> tuple[list[str], list[int], list[bool]]:
     if not skip:
         text.append(html[at:])
     end_line()
-    return lines, lengths, marked
+    return lines, links_only, articles, titled
+
+
+def main_article(lengths: list[int], articles: list[int], titled: set[int]) -> int:
+    """The article that alone has a main heading, or else that with over half of the text; 0 if there is none."""
+    if len(titled) == 1 and 0 not in titled:
+        return min(titled)
+    sizes: Counter[int] = Counter()
+    for article, length in zip(articles, lengths, strict=True):
+        sizes[article] += length
+    return next((a for a, size in sizes.most_common(1) if size * 2 > sizes.total()), 0)
+
+
+def line_weights(lines: list[str], links_only: list[bool], articles: list[int], titled: set[int]) -> list[int]:
+    """What each line adds to the windows that it is in."""
+    lengths = [0 if linked else len(line) for line, linked in zip(lines, links_only, strict=True)]
+    main = main_article(lengths, articles, titled)
+    if not main:
+        return lengths
+    weights = []
+    for i, (line, length, article) in enumerate(zip(lines, lengths, articles, strict=True)):
+        beside = any(0 <= j < len(lines) and lengths[j] and articles[j] == article for j in (i - 1, i + 1))
+        weights.append(len(line) * WEIGHT if article == main else length if beside or length >= LONE else 0)
+    return weights
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block."""
-    lines, lengths, marked = page_lines(html or "")
-    surge = SURGE
-    if any(marked):
-        lengths, surge = [n if m else 0 for n, m in zip(lengths, marked, strict=True)], 1
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    if sums and max(sums) < surge:
-        surge = max(1, max(sums))
+    lines, links_only, articles, titled = page_lines(html or "")
+    weights = line_weights(lines, links_only, articles, titled)
+    sums = [sum(w for w, a in zip(weights[i : i + WINDOW], articles[i : i + WINDOW], strict=True) if a == articles[i]) for i in range(len(lines))]
+    surge = max(1, min(SURGE, max(sums, default=0)))
     kept: list[str] = []
-    inside = False
-    for line, length, ahead in zip(lines, lengths, sums, strict=True):
-        inside = ahead > 0 if inside else ahead >= surge
-        if inside and length:
+    last: dict[int, int] = {}  # the last line kept of each article; a whole window without text is a dive
+    for i, (line, weight, article) in enumerate(zip(lines, weights, articles, strict=True)):
+        if weight and (sums[i] >= surge or i - last.get(article, -WINDOW - 1) <= WINDOW):
             kept.append(line)
+            last[article] = i
     return "\n".join(kept)
 
 
