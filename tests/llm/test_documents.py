@@ -203,3 +203,19 @@ def test_licenses(spark, odd_rows):
     assert (found[5]["labels"], found[5]["score"], found[5]["first_word"]) == ("", 0.0, None)
     assert licenses.scan_licenses(odd_rows).count() == odd_rows.count()
     assert licenses.scan_licenses(empty(odd_rows)).count() == 0
+
+
+def test_licenses_that_differ_in_one_word(spark):
+    gnu, cc = "It is licensed under the GNU {}General Public License, version {}. More", "licensed under a Creative Commons Attribution{} 4.0 International License"
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    texts = {
+        gnu.format("", 3): "gpl-3.0", gnu.format("", 2): "gpl-2.0", gnu.format("Lesser ", 3): "lgpl-3.0", gnu.format("Lesser ", "2.1"): "lgpl-2.1",
+        gnu.format("Affero ", 3): "agpl-3.0", gnu.format("", 7): None, cc.format(""): "cc-by-4.0", cc.format("-NonCommercial"): "cc-by-nc-4.0",
+        cc.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd-4.0", cc.replace("4.0", "3.0").format(""): None,
+        free.format(""): "gpl", free.format("Lesser "): "lgpl", free.format("Affero "): "agpl",
+        "Licensed under the Apache License, Version 1.1": None, "Licensed under the Apache License, Version 2.0": "apache-2.0",
+    }
+    found = licenses.license_notices(spark.createDataFrame([(t,) for t in texts], "text string"), ["text"]).collect()
+    assert sorted((r["text"], r["label"], r["score"]) for r in found) == sorted((t, label, 1.0) for t, label in texts.items() if label)
+    added = "Released under the very good MIT License"
+    assert not licenses.license_notices(spark.createDataFrame([(added,)], "text string"), ["text"]).where("score = 1").count()

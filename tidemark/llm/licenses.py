@@ -2,8 +2,9 @@
 
 All runs of :data:`RUN` words are joined by hash to the places where license templates have them.
 Each match votes for an offset between text and template. A notice gathers its votes
-on one offset, or on neighbouring ones if a word was added or left out. What the votes cover is
-compared word by word.
+on one offset, or on neighbouring ones if a word was added or left out. The words of the whole
+span are then compared with the template in order: added, changed and missing words lower the score, and
+a word that makes it another license, such as "lesser" or a version number, rules the notice out.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 RUN = 3
 NEIGHBOURS = 3  # offsets so close count as one notice
 LEAST_COVERED = 0.8
+REACH = 16  # words looked at where a text leaves its template; longer than what a notice may lack
+# Words that make a notice one of another license. Numbers do, too, where the template has a version.
+DECIDING = "lesser library affero non noncommercial commercial nc sharealike alike sa noderivatives noderivs derivatives nd".split()
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -30,15 +34,37 @@ TEMPLATES = [
     ),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
+    ("gpl-2.0", "licensed under the GNU General Public License, version 2"),
+    ("lgpl-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("lgpl-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
+    ("agpl-3.0", "licensed under the GNU Affero General Public License, version 3"),
     (
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation",
     ),
+    (
+        "lgpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    (
+        "agpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation",
+    ),
     ("cc-by-4.0", "licensed under CC BY 4.0"),
     ("cc-by-nc-4.0", "licensed under CC BY-NC 4.0"),
     ("cc-by-sa-4.0", "licensed under CC BY-SA 4.0"),
+    ("cc-by-nd-4.0", "licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa-4.0", "licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd-4.0", "licensed under CC BY-NC-ND 4.0"),
     ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nc-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-sa-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd-4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa-4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd-4.0", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -62,49 +88,80 @@ def spaces(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
-def runs(df: DataFrame, words: str, *keep: str) -> DataFrame:
-    """A row (``place``, ``run``, and ``keep``) for each run of RUN words in an array; ``run`` has the words."""
-    size = F.size(words)
-    parts = F.arrays_zip(*(F.slice(words, i + 1, F.greatest(size - RUN + 1, F.lit(0))).alias(f"w{i}") for i in range(RUN)))
-    return df.select(*keep, F.posexplode(parts).alias("place", "run"))
+def run_at(words: str, place: Column) -> Column:
+    return F.struct(*(F.get(words, place + i).alias(f"w{i}") for i in range(RUN)))
+
+
+def run_hash(run: Column) -> Column:
+    return F.xxhash64(*(run[f"w{i}"] for i in range(RUN)))
+
+
+def places(words: str) -> Column:
+    """Where the runs of RUN words in an array start."""
+    return F.when(F.size(words) >= RUN, F.sequence(F.lit(0), F.size(words) - RUN)).otherwise(F.array().cast("array<int>"))
+
+
+def deciding(words: Column, versioned: Column) -> Column:
+    """The words that tell a license from others like it, in order."""
+    return F.filter(words, lambda w: w.isin(DECIDING) | (versioned & w.rlike("^[0-9]+$")))
 
 
 def template_runs(spark: SparkSession) -> DataFrame:
-    """The places of all runs in the templates; a table of fixed size."""
+    """The places of all runs in the templates, with the word after each; a table of fixed size."""
     rows = [(number, label, text) for number, (label, text) in enumerate(TEMPLATES)]
     templates = spark.createDataFrame(rows, "template int, label string, text string")
     templates = templates.select("template", "label", F.split(F.trim(spaced("text")), " ").alias("words"))
-    templates = templates.withColumn("size", F.size("words"))
-    found = runs(templates, "words", "template", "label", "size")
-    return found.select("template", "label", "size", F.col("place").alias("at"), F.col("run").alias("words"), run_hash("run").alias("run_hash"))
-
-
-def run_hash(run: str) -> Column:
-    return F.xxhash64(*(F.col(f"{run}.w{i}") for i in range(RUN)))
+    versioned = F.exists("words", lambda w: w.rlike("^[0-9]+$"))
+    found = templates.select(
+        "template", "label", "words", F.size("words").alias("size"), versioned.alias("versioned"),
+        deciding(F.col("words"), versioned).alias("deciding"), F.explode(places("words")).alias("at"),
+    )
+    found = found.withColumn("template_run", run_at("words", F.col("at"))).withColumn("next", F.get("words", F.col("at") + RUN))
+    return found.withColumn("run_hash", run_hash(F.col("template_run"))).drop("words")
 
 
 def license_notices(df: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """(``keys``, ``label``, ``begin``, ``end``, ``score``) for each notice; words count from 0.
 
-    ``score`` is the share of the template's words that the text has in place. Rows with equal keys and texts count once.
+    ``score`` is the share of words that text and template have in common, of the longer of the two. Rows with
+    equal keys and texts count once.
     """
+    templates = template_runs(df.sparkSession)
+    hashes = [r["run_hash"] for r in templates.select("run_hash").distinct().collect()]
     words = df.select(*keys, F.split(F.trim(spaced(text)), " ").alias("words"))
-    here = runs(words, "words", *keys).withColumn("run_hash", run_hash("run"))
+    known = F.filter(places("words"), lambda i: run_hash(run_at("words", i)).isin(hashes))
+    here = words.select(
+        *keys,
+        F.explode(
+            F.transform(known, lambda i: F.struct(i.alias("place"), run_at("words", i).alias("run"), F.slice("words", i + RUN + 1, REACH).alias("tail")))
+        ).alias("x"),
+    ).select(*keys, "x.*")
+    # What follows a run is only looked at where it isn't what the template has.
+    tail = F.when(F.get("tail", F.lit(0)).eqNullSafe(F.col("next")), F.array().cast("array<string>")).otherwise(F.col("tail"))
+    seen = F.transform(F.concat(F.array(*(F.col(f"run.w{i}") for i in range(RUN))), tail), lambda w, i: F.struct((F.col("place") + i).alias("place"), w.alias("word")))
+    template = ["template", "label", "size", "versioned", "deciding"]
     votes = (
-        here.join(F.broadcast(template_runs(df.sparkSession)), "run_hash")
-        .where(F.col("run") == F.col("words"))  # the words themselves, not just their hash
-        .groupBy(*keys, "template", "label", "size", (F.col("place") - F.col("at")).alias("offset"))
-        .agg(F.collect_set("at").alias("at"), F.min("place").alias("begin"), F.max("place").alias("end"))
+        here.withColumn("run_hash", run_hash(F.col("run")))
+        .join(F.broadcast(templates), "run_hash")
+        .where(F.col("run") == F.col("template_run"))  # the words themselves, not just their hash
+        .select(*keys, *template, "at", "place", (F.col("place") - F.col("at")).alias("offset"), seen.alias("seen"))
+        .groupBy(*keys, *template, "offset")
+        .agg(F.collect_set("at").alias("at"), F.min("place").alias("begin"), F.max("place").alias("end"), F.collect_set("seen").alias("seen"))
     )
     line = Window.partitionBy(*keys, "template").orderBy("offset")
     fresh = F.coalesce((F.col("offset") - F.lag("offset").over(line) > NEIGHBOURS).cast("int"), F.lit(1))
     merged = votes.withColumn("fresh", fresh).withColumn("notice", F.sum("fresh").over(line))
     covered = F.size(F.array_distinct(F.flatten(F.transform(F.flatten(F.collect_list("at")), lambda a: F.sequence(a, a + RUN - 1)))))
-    notices = merged.groupBy(*keys, "template", "label", "size", "notice").agg(
-        F.min("begin").alias("begin"), (F.max("end") + RUN).alias("end"), covered.alias("covered")
+    notices = merged.groupBy(*keys, *template, "notice").agg(
+        F.min("begin").alias("begin"), (F.max("end") + RUN).alias("end"), covered.alias("covered"),
+        # The template's last word would be here.
+        (F.max_by("offset", "end") + F.col("size")).alias("full_end"),
+        F.array_sort(F.array_distinct(F.flatten(F.flatten(F.collect_list("seen"))))).alias("seen"),
     )
-    score = F.col("covered") / F.col("size")
-    return notices.where(score >= LEAST_COVERED).select(*keys, "label", "begin", "end", score.alias("score"))
+    span = F.transform(F.filter("seen", lambda s: (s["place"] >= F.col("begin")) & (s["place"] < F.col("full_end"))), lambda s: s["word"])
+    score = F.col("covered") / F.greatest("size", F.col("end") - F.col("begin"))
+    same = deciding(span, F.col("versioned")) == F.col("deciding")
+    return notices.where((score >= LEAST_COVERED) & same).select(*keys, "label", "begin", "end", score.alias("score"))
 
 
 def scan_licenses(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
