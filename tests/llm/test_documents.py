@@ -179,8 +179,20 @@ def test_benchmark_passages_with_other_values(spark, odd_rows):
     assert decontaminate.benchmark_passages(odd_rows, empty(items)).count() == 0
 
 
+def test_short_items_and_items_full_of_values(spark):
+    texts = [
+        "What is the capital of France?", "In 2019 John Smith paid $40 and Mary Jones paid $55", "Anna Bell met Carl Dorn in Oslo, Bergen and Rome",
+        "in what year did the old bridge over the river fall", "in which of these towns did the first of the old bridges fall",
+    ]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = [(i, f"Some words before 7 {t} 8 and after") for i, t in enumerate(texts)]
+    docs += [(10, "What is the capital of our firm?"), (11, "In 2018 John Smith paid $41 and Mary Jones paid $56"), (12, texts[0])]
+    found = decontaminate.benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["exact"]) for r in found) == [*((i, i, True) for i in range(len(texts))), (12, 0, True)]
+
+
 def test_slots_have_to_agree():
-    row = {"item_place": 0, "slots": ["0:maria", "3:maria"], "item_slots": ["0:alice", "3:alice"]}
+    row = {"item_place": 0, "size": decontaminate.WINDOW, "slots": ["0:maria", "3:maria"], "item_slots": ["0:alice", "3:alice"]}
     assert decontaminate.consistent_part([row])[1] == decontaminate.WINDOW
     assert decontaminate.consistent_part([{**row, "slots": ["0:maria", "3:peter"]}])[1] == 0
 

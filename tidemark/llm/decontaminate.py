@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed
 placeholders, so a question keeps its template when it is asked again with other values.
-Windows of eight template tokens are joined by hash. What lines up over several windows
+Windows of eight template tokens are joined by hash. Where placeholders leave too few words, the values
+themselves are hashed, and a short item is one window of its whole length. What lines up over several windows
 then has to fill the slots consistently: one value of the
 benchmark item stands for one value in the document, and the other way round.
 """
@@ -35,61 +36,109 @@ NO_NAMES = frozenset(
     "Its Let No Not Of On One Or She So Some Suppose That The Their Then There These They This To Two Was We What "
     "When Where Which While Who Why Will With You Your".split()
 )
-NUMBER, NAME, UNIT = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("<number>", "<name>", "<unit>"))
+NUMBER, NAME, UNIT, LITERAL = (np.uint64(xxhash.xxh64_intdigest(kind)) for kind in ("<number>", "<name>", "<unit>", "<literal>"))
+KIND = np.uint64(3)  # the bits of a token's code that say if it is a number (1) or a name (2)
 
-WINDOWS = "windows array<struct<place:int,hash:long,slots:array<string>>>, n_tokens int"
+WINDOWS = "windows array<struct<place:int,size:int,literal:boolean,hash:long,slots:array<string>>>, n_tokens int"
 
 
 class Codes(dict):
-    """The code of each token: that of its placeholder, or of the word in small letters."""
+    """The code of each token: the hash of its small letters, with its kind in the lowest bits."""
 
     def __missing__(self, token: str) -> int:
         if len(self) > 100_000:
             self.clear()
+        kind = 0
         if token[0].isdigit():
-            code = NUMBER
+            kind = 1
         elif len(token) > 1 and token[0].isupper() and token[1:].islower() and token not in NO_NAMES:
-            code = NAME
-        else:
-            code = xxhash.xxh64_intdigest(token.casefold())
-        self[token] = int(code)
+            kind = 2
+        self[token] = xxhash.xxh64_intdigest(token.casefold()) & ~int(KIND) | kind
         return self[token]
 
 
 CODES = Codes()
-UNIT_CODES = np.array([xxhash.xxh64_intdigest(u) for u in sorted(UNITS)], np.uint64)
-WEIGHTS = [np.uint64(pow(0x9E3779B97F4A7C15, i + 1, 1 << 64)) for i in range(WINDOW)]
+UNIT_CODES = np.array([xxhash.xxh64_intdigest(u) for u in sorted(UNITS)], np.uint64) & ~KIND
+WEIGHTS = [np.uint64(pow(0x9E3779B97F4A7C15, i + 1, 1 << 64)) for i in range(MIN_TOKENS)]
+
+
+class Template:
+    """The tokens of a text, with and without placeholders for numbers, names and units."""
+
+    def __init__(self, text: str | None):
+        self.tokens = TOKEN.findall(text or "")
+        codes = np.fromiter(map(CODES.__getitem__, self.tokens), np.uint64, len(self.tokens))
+        kinds = codes & KIND
+        self.words = codes & ~KIND
+        self.codes = np.where(kinds == 1, NUMBER, np.where(kinds == 2, NAME, self.words))
+        numbers = np.flatnonzero(kinds == 1)
+        beside = np.concatenate((numbers[numbers > 0] - 1, numbers[numbers < len(codes) - 1] + 1))
+        units = beside[np.isin(self.codes[beside], UNIT_CODES)]
+        self.codes[units] = UNIT
+        self.slot = kinds > 0
+        self.slot[units] = True
+        self.slots_before = np.concatenate(([0], np.cumsum(self.slot)))
+
+    def hashes(self, size: int, literal: bool) -> np.ndarray:
+        """The hash of each window of ``size`` tokens."""
+        codes, n = self.words if literal else self.codes, len(self.tokens) - size + 1
+        found = sum((codes[i : n + i] * w for i, w in enumerate(WEIGHTS[:size])), LITERAL if literal else np.uint64(0))
+        return found ^ (found >> np.uint64(29))
+
+    def telling(self, size: int) -> np.ndarray:
+        """Which windows have enough words besides placeholders."""
+        return self.slots_before[size:] - self.slots_before[:-size] <= size - MIN_LITERALS
+
+    def windows(self, places: np.ndarray, hashes: np.ndarray, size: int, literal: bool) -> list[dict]:
+        """Rows for the windows at some places; the slots of a literal window are all its tokens."""
+        return [
+            {
+                "place": i,
+                "size": size,
+                "literal": literal,
+                "hash": int(hashes[i].view(np.int64)),
+                "slots": [f"{j - i}:{self.tokens[j].casefold()}" for j in range(i, i + size) if literal or self.slot[j]],
+            }
+            for i in places.tolist()
+        ]
+
+
+def item_windows(text: str | None) -> tuple[list, int]:
+    """The windows by which a benchmark item is found, and its number of tokens.
+
+    The first and last are literal, too: numbers next to a copy can turn words at its ends into units.
+    """
+    item = Template(text)
+    n = len(item.tokens)
+    if not n:
+        return [], 0
+    size = WINDOW if n >= MIN_TOKENS else n
+    # Under WINDOW tokens, a template would also fit texts that have nothing to do with the item.
+    telling = item.telling(size) & (size >= WINDOW)
+    literal = ~telling
+    literal[[0, -1]] = True
+    return [
+        window
+        for kind, chosen in ((False, telling), (True, literal))
+        for window in item.windows(np.flatnonzero(chosen), item.hashes(size, kind), size, kind)
+    ], n
 
 
-def template_windows(text: str | None, wanted: np.ndarray | None = None) -> tuple[list, int]:
-    """The windows of a text's template with the values in their slots, and the number of tokens.
+def text_windows(text: str | None, kinds: list[tuple[int, bool]], wanted: np.ndarray) -> tuple[list, int]:
+    """The windows of a text that a benchmark may have, and the number of tokens.
 
-    ``wanted`` has a bit for each possible end of a hash; other windows are left out.
+    ``kinds`` are the sizes of the benchmark's windows, and if they are literal; ``wanted``
+    has a bit for each possible end of a hash.
     """
-    tokens = TOKEN.findall(text or "")
-    n = len(tokens) - WINDOW + 1
-    if n < 1:
-        return [], len(tokens)
-    codes = np.fromiter(map(CODES.__getitem__, tokens), np.uint64, len(tokens))
-    numbers = np.flatnonzero(codes == NUMBER)
-    beside = np.unique(np.concatenate((numbers[numbers > 0] - 1, numbers[numbers < len(tokens) - 1] + 1)))
-    codes[beside[np.isin(codes[beside], UNIT_CODES)]] = UNIT
-    slot = (codes == NUMBER) | (codes == NAME) | (codes == UNIT)
-    hashes = sum(codes[i : n + i] * w for i, w in enumerate(WEIGHTS))
-    hashes ^= hashes >> np.uint64(29)
-    slots = np.concatenate(([0], np.cumsum(slot)))
-    good = slots[WINDOW:] - slots[:-WINDOW] <= WINDOW - MIN_LITERALS
-    if wanted is not None:
+    found, template = [], Template(text)
+    for size, literal in kinds:
+        if len(template.tokens) < size:
+            continue
+        hashes = template.hashes(size, literal)
         end = (hashes & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-        good &= (wanted[end >> 3] >> (end & 7).astype(np.uint8)) & 1 == 1
-    return [
-        {
-            "place": i,
-            "hash": int(hashes[i].view(np.int64)),
-            "slots": [f"{j - i}:{tokens[j].casefold()}" for j in range(i, i + WINDOW) if slot[j]],
-        }
-        for i in np.flatnonzero(good).tolist()
-    ], len(tokens)
+        good = (wanted[end >> 3] >> (end & 7).astype(np.uint8)) & 1 == 1
+        found += template.windows(np.flatnonzero(good), hashes, size, literal)
+    return found, len(template.tokens)
 
 
 def consistent_part(matches: list[dict]) -> tuple[int, int, bool]:
@@ -101,7 +150,7 @@ def consistent_part(matches: list[dict]) -> tuple[int, int, bool]:
     begin = end = None
     there: dict = {}
     back: dict = {}
-    for place, ours, theirs in sorted((m["item_place"], m["slots"], m["item_slots"]) for m in matches):
+    for place, size, ours, theirs in sorted((m["item_place"], m["size"], m["slots"], m["item_slots"]) for m in matches):
         pairs = [(a.partition(":")[2], b.partition(":")[2]) for a, b in zip(theirs, ours, strict=True)]
         agree = all(there.get(a, b) == b and back.get(b, a) == a for a, b in pairs)
         agree = agree and len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(set(pairs))
@@ -112,7 +161,7 @@ def consistent_part(matches: list[dict]) -> tuple[int, int, bool]:
                 continue
         there.update(pairs)
         back.update((b, a) for a, b in pairs)
-        end = place + WINDOW
+        end = place + size
         best = max(best, (end - begin, -begin, all(a == b for a, b in there.items())))
     return -best[1], best[0], best[2]
 
@@ -124,30 +173,31 @@ def benchmark_passages(
 
     One row per document and item: ``id``, ``text_hash`` (xxhash64 of the text, to tell
     rows with equal ids apart), ``item_id``, ``n_tokens`` that line up, and
-    ``exact`` (no slot was changed). Null texts and texts of under :data:`WINDOW` tokens
-    match nothing. Repeated rows give one row; a null id is kept as it is.
+    ``exact`` (no slot was changed). Items of under :data:`MIN_TOKENS` tokens have to be there
+    whole, those of under :data:`WINDOW` word for word. Null texts match nothing. Repeated rows give one row; a null id is kept as it is.
     """
     items = (
-        benchmark.select(F.col(item_id).alias("item_id"), row_function(template_windows, WINDOWS)(item_text).alias("x"))
+        benchmark.select(F.col(item_id).alias("item_id"), row_function(item_windows, WINDOWS)(item_text).alias("x"))
         .select("item_id", F.col("x.n_tokens").alias("item_tokens"), F.explode("x.windows").alias("w"))
-        .select("item_id", "item_tokens", "w.hash", F.col("w.place").alias("item_place"), F.col("w.slots").alias("item_slots"))
+        .select("item_id", "item_tokens", "w.hash", "w.size", "w.literal", F.col("w.place").alias("item_place"), F.col("w.slots").alias("item_slots"))
     )
     # A bit for each end that a benchmark hash has: 2 ** FILTER_BITS bits, whatever the size of the benchmark.
-    ends = items.select(F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1).alias("end")).distinct().toPandas()["end"].to_numpy(np.int64)
+    ends = items.select(F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1).alias("end"), "size", "literal").distinct().toPandas()
+    kinds = sorted(set(zip(ends["size"].tolist(), ends["literal"].tolist(), strict=True)))
     bits = np.zeros(1 << FILTER_BITS, np.uint8)
-    bits[ends] = 1
+    bits[ends["end"].to_numpy(np.int64)] = 1
     wanted = np.packbits(bits, bitorder="little")
 
     def windows(value: str | None) -> tuple[list, int]:
-        return template_windows(value, wanted)
+        return text_windows(value, kinds, wanted)
 
     found = (
         df.select(F.col(id).alias("id"), F.xxhash64(text).alias("text_hash"), row_function(windows, WINDOWS)(text).alias("x"))
         .select("id", "text_hash", F.explode("x.windows").alias("w"))
         .select("id", "text_hash", "w.*")
-        .join(items, "hash")
+        .join(items, ["hash", "size", "literal"])
         .groupBy("id", "text_hash", "item_id", "item_tokens", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.collect_set(F.struct("item_place", "slots", "item_slots")).alias("matches"))
+        .agg(F.collect_set(F.struct("item_place", "size", "slots", "item_slots")).alias("matches"))
     )
     part = row_function(consistent_part, "item_place int, n_tokens int, exact boolean")("matches")
     return (
