@@ -73,6 +73,14 @@ def test_repeated_passages_of_few_letters(spark):
     assert removed(df) == by_brute_force(texts)
 
 
+def test_anchors_with_many_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "HOT", 5)
+    notice = prose(20, 120)
+    texts = [f"{prose(30 + i, 40)}{notice[i % 3 :]}{prose(60 + i, 40)}" for i in range(12)] + ["abcdefg " * 90, notice[:450]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert removed(df) == by_brute_force(texts)
+
+
 def test_repeats_in_odd_rows(odd_rows):
     cut = repeats.cut_repeats(odd_rows)
     assert cut.columns == odd_rows.columns and cut.count() == odd_rows.count()

@@ -6,6 +6,7 @@ elsewhere, in any text. Each such string contains one anchor: the piece of
 places, so only texts that share an anchor need to be compared, and only
 around it. For each anchor the suffixes to its right and, read backwards,
 to its left are sorted; neighbours in those orders show how far a match reaches.
+An anchor that occurs too often for one task has the strings around it hashed and counted instead.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .shared import row_function, stored, value_function, whole_groups
@@ -25,6 +26,7 @@ from .suffixes import BASES, Suffixes
 LENGTH = 400
 PIECE = 100
 BLOCK = 1 << 20
+HOT = 20_000  # occurrences of an anchor from which on its surroundings are not sorted in one task
 
 ANCHORS = (
     "piece array<long>, place array<int>, begin array<int>, end array<int>, around array<long>, "
@@ -171,10 +173,26 @@ def surroundings(packed: bytes, items: list[dict] | None) -> list[dict]:
     return [
         {"piece": i["piece"], "place": i["place"], "before": data[i["begin"] : i["place"]], "after": data[i["place"] : i["end"]]}
         for i in items or ()
-        if i["compare"]
+        if i["compare"] and not i["hot"]
     ]
 
 
+def strings(packed: bytes, items: list[dict]) -> list[dict]:
+    """The places and hashes of all strings of LENGTH bytes around each hot anchor."""
+    data = zstandard.decompress(packed)
+    starts = {s for i in items if i["compare"] and i["hot"] for s in range(i["begin"], i["end"] - LENGTH + 1)}
+    return [{"begin": s, "hash": xxhash.xxh3_128_digest(data[s : s + LENGTH])} for s in sorted(starts)]
+
+
+def hot_matches(texts: DataFrame) -> DataFrame:
+    """(text_id, begin, end) of the strings around hot anchors that also start elsewhere."""
+    each = row_function(lambda *v: (strings(*v),), "x array<struct<begin:long,hash:binary>>")("packed", "items")["x"]
+    found = texts.select("text_id", F.explode(each).alias("x")).select("text_id", "x.*")
+    start = F.xxhash64("text_id", "begin")
+    repeated = found.groupBy("hash").agg(F.min(start).alias("one"), F.max(start).alias("other")).where("one != other").select("hash")
+    return found.join(repeated, "hash").select("text_id", "begin", (F.col("begin") + LENGTH).alias("end"))
+
+
 def cut(packed: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
     """Bytes and stretches removed, and what is left, packed."""
     data, kept, at, count, removed = zstandard.decompress(packed), [], 0, 0, 0
@@ -216,17 +234,18 @@ def without_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     each = F.arrays_zip(*(F.col(f"a.{name}").alias(name) for name in ("piece", "place", "begin", "end", "around")))
     found = marked.select("text_id", F.explode(each).alias("x")).select("text_id", "x.*")
     shared = found.groupBy("piece").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ"))
-    same = Window.partitionBy("piece", "around")
+    several = found.join(shared.where("n > 1"), "piece")
+    # Of equal surroundings the first are compared with others.
+    equal = several.groupBy("piece", "around").agg(F.count("*").alias("copies"), F.min(F.struct("text_id", "place")).alias("first"))
     items = (
-        found.join(shared.where("n > 1").drop("n"), "piece")
-        .withColumn("copies", F.count("*").over(same))
-        .withColumn("number", F.row_number().over(same.orderBy("text_id", "place")))
+        several.join(equal, ["piece", "around"])
         .select(
             "text_id",
             F.struct(
                 "piece", "place", "begin", "end",
                 ((F.col("copies") > 1) & (F.col("end") - F.col("begin") >= LENGTH)).alias("repeated"),
-                (F.col("differ") & (F.col("number") == 1)).alias("compare"),
+                (F.col("differ") & (F.struct("text_id", "place") == F.col("first"))).alias("compare"),
+                (F.col("n") > HOT).alias("hot"),
             ).alias("item"),
         )
         .where("item.repeated or item.compare")
@@ -254,15 +273,18 @@ def without_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
 
     around = "array<struct<piece:long,place:int,before:binary,after:binary>>"
     compared = (
-        affected.where(F.exists("items", lambda i: i["compare"]))
+        affected.where(F.exists("items", lambda i: i["compare"] & ~i["hot"]))
         .select("text_id", F.explode(row_function(lambda *v: (surroundings(*v),), f"x {around}")("packed", "items")["x"]).alias("x"))
         .select("x.piece", "text_id", "x.place", "x.before", "x.after")
         .repartition("piece")
         .sortWithinPartitions("piece")
         .mapInArrow(match_groups, "text_id binary, begin long, end long")
-        .groupBy("text_id")
-        .agg(F.collect_set(F.struct(F.col("begin").cast("int"), F.col("end").cast("int"))).alias("matches"))
     )
+    hot = affected.where(F.exists("items", lambda i: i["compare"] & i["hot"]))
+    if not hot.select("text_id").isEmpty():
+        compared = compared.union(hot_matches(hot))
+    match = F.struct(F.col("begin").cast("int"), F.col("end").cast("int"))
+    compared = compared.groupBy("text_id").agg(F.collect_set(match).alias("matches"))
     every = F.concat("spans", F.coalesce(F.col("matches").cast(f"array<{span}>"), F.array().cast(f"array<{span}>")))
     left = affected.join(compared, "text_id", "left").select("text_id", "packed", every.alias("spans")).where("size(spans) > 0")
     return left.select("text_id", row_function(cut, "n_removed long, n_spans long, kept binary")("packed", "spans").alias("x")).select("text_id", "x.*")
