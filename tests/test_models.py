@@ -22,6 +22,17 @@ def test_churn_beats_majority_on_held_out_users(spark):
     assert scored.count() > held.count() * 3
 
 
+def test_churn_features_of_users_without_a_known_device(spark):
+    rows = [(1, 10, "2023-01-05"), (2, 99, "2023-01-31"), (2, None, "2023-02-03"), (3, None, "2023-01-01"), (3, 10, "2023-03-02"), (4, 10, "2023-02-01")]
+    events = spark.createDataFrame(rows, "user_id long, device_id long, day string").withColumn("event_time", F.to_timestamp("day"))
+    devices = spark.createDataFrame([(10, "Firefox")], "device_id long, browser_type string")
+    found = models.churn_features(events, devices, "2023-01-01", "2023-02-01", "2023-03-01").collect()
+    assert sorted((r.user_id, r.days_m1, r.days_m2, r.last_day_m1, r.browsers, r.churned) for r in found) == [
+        (1, 1.0, 0.0, 5.0, 1.0, 1.0), (2, 1.0, 1.0, 31.0, 0.0, 1.0), (3, 1.0, 0.0, 1.0, 0.0, 0.0),
+    ]
+    assert {r.user_id: sum(r[name] for name in models.BROWSER_DAYS[0]) for r in found} == {1: 1.0, 2: 0.0, 3: 0.0}
+
+
 def test_next_class_beats_majority_on_later_years(spark, sf001):
     scored = M.actor_next_class_model(spark, sf001).filter("holdout and next_class is not null")
     acc = scored.agg(F.avg((F.col("predicted_class") == F.col("next_class")).cast("double"))).first()[0]

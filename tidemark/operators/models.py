@@ -17,13 +17,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import as_date, in_days
+from tidemark.functions.dates import as_date, day_bit, in_days
 from tidemark.operators import actors as A
 from tidemark.operators.events import daily_host_metrics
 from tidemark.operators.user_activity import datelist_int_all_months
 
 # One user in this many is held out of training to measure accuracy.
 HOLDOUT_BUCKETS = 5
+BROWSER_GROUPS = 16
+BROWSER_DAYS = [[f"browser_{i}_days_m{month}" for i in range(BROWSER_GROUPS)] for month in (1, 2)]
 
 
 def holdout(key: Column, buckets: int = HOLDOUT_BUCKETS) -> Column:
@@ -40,15 +42,26 @@ def churn_features(events: DataFrame, devices: DataFrame, month1, month2, outcom
     """Per user active in ``month1``: bitmask features of ``month1`` and ``month2`` and the label.
 
     ``churned`` is 1.0 when the user has no event with a user id in the
-    ``outcome`` month. Masks are combined over browsers with ``bit_or``.
+    ``outcome`` month. Days count whatever the device. ``browsers`` and the active days per browser, which are
+    dealt over :data:`BROWSER_GROUPS` columns a month by a hash of its name, are 0 for a user without a known device.
     """
     m1, m2, m3 = (as_date(m).replace(day=1) for m in (month1, month2, outcome))
-    masks = datelist_int_all_months(events, devices)
-    per_user = masks.groupBy("user_id").agg(
-        F.bit_or(F.when(F.col("month_start") == F.lit(m1), F.col("mask")).otherwise(0)).alias("mask1"),
-        F.bit_or(F.when(F.col("month_start") == F.lit(m2), F.col("mask")).otherwise(0)).alias("mask2"),
-        F.count_distinct(F.when(F.col("month_start").isin(F.lit(m1), F.lit(m2)), F.col("browser_type"))).alias("browsers"),
-    ).filter(F.col("mask1") > 0)
+    def mask(month: dt.date) -> Column:
+        return F.bit_or(F.when(F.trunc("event_time", "month") == F.lit(month), day_bit(F.to_date("event_time"))).otherwise(0))
+
+    active = events.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(mask(m1).alias("mask1"), mask(m2).alias("mask2"))
+    known = datelist_int_all_months(events, devices).filter(F.col("month_start").isin(F.lit(m1), F.lit(m2)))
+    group = F.pmod(F.xxhash64("browser_type"), F.lit(BROWSER_GROUPS))
+    days = F.col("active_days").cast("double")
+    known = known.groupBy("user_id").agg(
+        F.size(F.collect_set("browser_type")).alias("browsers"),
+        *(
+            F.sum(F.when((F.col("month_start") == F.lit(month)) & (group == i), days).otherwise(0.0)).alias(name)
+            for month, names in zip((m1, m2), BROWSER_DAYS, strict=True)
+            for i, name in enumerate(names)
+        ),
+    )
+    per_user = active.filter(F.col("mask1") > 0).join(known, "user_id", "left").fillna(0)
     next_month = (m3.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     seen = (
         events.filter(F.col("user_id").isNotNull() & in_days("event_time", m3, next_month - dt.timedelta(days=1)))
@@ -63,12 +76,14 @@ def churn_features(events: DataFrame, devices: DataFrame, month1, month2, outcom
         _highest_day(F.col("mask1")).cast("double").alias("last_day_m1"),
         _highest_day(F.col("mask2")).cast("double").alias("last_day_m2"),
         F.col("browsers").cast("double").alias("browsers"),
+        *BROWSER_DAYS[0],
+        *BROWSER_DAYS[1],
         F.when(F.col("_seen"), 0.0).otherwise(1.0).alias("churned"),
     )
     return feats.withColumn("holdout", holdout(F.col("user_id")))
 
 
-CHURN_FEATURES = ["days_m1", "days_m2", "last_day_m1", "last_day_m2", "browsers"]
+CHURN_FEATURES = ["days_m1", "days_m2", "last_day_m1", "last_day_m2", "browsers", *BROWSER_DAYS[0], *BROWSER_DAYS[1]]
 
 
 def churn_model(features: DataFrame) -> DataFrame:
