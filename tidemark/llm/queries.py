@@ -8,7 +8,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, encoding, html_text, licenses, quality, repeats, simhash, token_counts, warc
+from . import (
+    decontaminate,
+    encoding,
+    html_text,
+    importance,
+    licenses,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+    token_counts,
+    warc,
+    whitening,
+)
 from .shared import shared_folder
 
 
@@ -93,3 +106,37 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, each distinct text scanned once."""
+    ledger = f"{shared_folder(spark)}/secret-ledger-{uuid.uuid4().hex}"
+    scanned = secrets.scan_versions(table(spark, data_dir, "documents"), ledger)
+    plain = ("assign", "access", "hex")
+    count = lambda kind: F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long")
+    return scanned.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in plain],
+        F.sha2(secrets.span_list(F.col("found"), plain), 256).alias("base_sha256"),
+        secrets.span_list(F.col("found")).alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every sound embedding, one row each."""
+    whitened = whitening.whiten(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    parts = whitened.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("i", "part"))
+    return parts.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("part.whitened").alias("whitened"),
+        F.col("part.explained").alias("explained"),
+        "identity_error",
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weights of all documents for the benchmark's distribution, and the ranks of the 5 % drawn."""
+    return importance.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
