@@ -42,7 +42,9 @@ def _features(text: str | None) -> tuple[int, bytes]:
     return len(buckets), buckets.tobytes()
 
 
-hashed_features = row_function(_features, "n_features long, buckets binary")
+def hashed_features(text: str) -> Column:
+    """Struct of ``n_features`` and their ``buckets``, as 16-bit integers."""
+    return row_function(_features, "n_features long, buckets binary")(text)
 
 
 def bucket_counts(features: DataFrame) -> np.ndarray:
@@ -86,9 +88,9 @@ def resample(
     weight 0. Repeated rows are documents of their own, though rows of one name and text share their noise. An empty
     target is allowed: then rare features gain most.
     """
-    read = lambda df, *keys: df.select(*keys, hashed_features(F.col(text)).alias("f")).select(*keys, "f.*")
-    features = stored(read(documents, F.col(name).alias("name")), "word-runs")
-    gains = bucket_gains(bucket_counts(features), bucket_counts(read(target)))
+    hashed = documents.select(F.col(name).alias("name"), hashed_features(text).alias("f"))
+    features = stored(hashed.select("name", "f.*"), "word-runs")
+    gains = bucket_gains(bucket_counts(features), bucket_counts(target.select(hashed_features(text).alias("f")).select("f.*")))
 
     @F.arrow_udf("long")
     def weight(rows: pa.Array) -> pa.Array:

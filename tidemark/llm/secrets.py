@@ -74,12 +74,13 @@ def find_secrets(text: str, rules: Sequence[Rule]) -> list[dict]:
 def _scanner(rules: Sequence[Rule]):
     """An Arrow UDF of (text, names of rules to apply)."""
     by_name = {rule.name: rule for rule in rules}
+    kind = to_arrow_type(DataType.fromDDL(FOUND))
 
     @F.arrow_udf(FOUND)
     def scan(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         rows = zip(texts, wanted, strict=True)
         found = (find_secrets(text.as_py() or "", [by_name[name] for name in names.as_py()]) for text, names in rows)
-        return pa.array(found, to_arrow_type(DataType.fromDDL(FOUND)))
+        return pa.array(found, kind)
 
     return scan.asNondeterministic()
 
@@ -94,14 +95,14 @@ def scan_versions(
 ) -> DataFrame:
     """(names, blob, found) for each row of ``versions``; ``found`` lists its secrets under ``rules``, by start.
 
-    ``names`` are the columns that name a version; null or repeated ones are kept as they are. ``ledger`` is a folder
-    that every executor reaches; it is made on the first run and grows by what is new. Rows are added to it whole, so a
-    run that was cut short loses only unfinished work, and a pair that was read twice gives the same findings. Rows
-    without secrets, with an empty text or none have an empty list.
+    ``names`` are the columns that name a version; null or repeated ones are kept as they are, and other columns are
+    left out. ``ledger`` is a folder that every executor reaches; it is made on the first run and grows by what is new.
+    Rows are added to it whole, so a run that was cut short loses only unfinished work, and a pair that was read twice
+    gives the same findings. Rows without secrets, with an empty text or none have an empty list.
     """
     spark = versions.sparkSession
     wanted = F.array(*[F.lit(rule.name) for rule in rules])
-    blob, place, found = (free_name(versions, name) for name in ("blob", "place", "found"))
+    blob, place, found = (free_name(versions.select(*names), name) for name in ("blob", "place", "found"))
     # Narrow rows from here on; one version of each new blob is picked to be read.
     address = [blob_id(F.col(text)).alias(blob), F.xxhash64(*names).alias(place)]
     places = stored(versions.select(*names, *address), "secret-places")
