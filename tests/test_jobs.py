@@ -1,5 +1,6 @@
 """Stored-state jobs: reruns change nothing, gaps are refused, catch-ups equal backfills."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import actors as A
 from tidemark.operators import scd
 from tidemark.plans import actor_jobs, ingest_jobs, web_jobs
-from tidemark.plans.state import MissingState
+from tidemark.plans.state import KeyViolation, MissingState
 from tidemark.sources.tables import SchemaMismatch
 from tests.compare import canonical
 
@@ -48,8 +49,8 @@ def test_yearly_load_publishes_nothing_if_the_history_has_duplicate_keys(spark,
     actor_jobs.backfill_snapshots(spark, facts, snaps, 2020)
     table = actor_jobs.history_table(spark, hist)
     good = scd.scd2_backfill(actor_jobs.snapshot_table(spark, snaps).read_upto(2020), 2020)
-    table.write(good.unionByName(good))
-    with pytest.raises(actor_jobs.KeyViolation):
+    table.write(good.unionByName(good), [2020])
+    with pytest.raises(KeyViolation):
         actor_jobs.yearly_actor_load(spark, facts, snaps, hist, 2021)
     assert not actor_jobs.snapshot_table(spark, snaps).has(2021)
     assert not table.has(2021)
@@ -120,3 +121,42 @@ def test_history_roll_stores_each_year_as_backfill(spark, sf001, scratch):
     states = A.year_states(facts, 2021)
     for year in (2013, 2016, 2017, 2021):
         assert _rows(table.read(year)) == _rows(scd.scd2_backfill(states, year))
+
+
+def test_snapshots_and_history_fill_the_gaps_of_a_stopped_run(spark, sf0001, scratch):
+    facts = spark.read.parquet(os.path.join(sf0001, "actor_films.parquet"))
+    snaps, hist = f"{scratch}/actors", f"{scratch}/history"
+    actor_jobs.backfill_snapshots(spark, facts, snaps, 2021)
+    expected = _rows(actor_jobs.snapshot_table(spark, snaps).read_upto(2021))
+    table = actor_jobs.snapshot_table(spark, snaps)
+    part = actor_jobs.snapshot_table(spark, f"{scratch}/part")
+    part.write(table.read_upto(2015), [*range(1970, 2016)])
+    part.write(table.read(2019), [])
+    assert part.missing(2021) == [*range(2016, 2022)]
+    assert {r["current_year"] for r in actor_jobs.catch_up_snapshots(spark, facts, part.path, 2021).collect()} == {*range(2016, 2022)}
+    assert _rows(part.read_upto(2021)) == expected
+
+    actor_jobs.backfill_history(spark, snaps, hist, 2015)
+    table = actor_jobs.history_table(spark, hist)
+    table.write(table.read(2015).withColumn("current_year", F.lit(2019)), [])
+    actor_jobs.roll_history(spark, snaps, hist, 2021)
+    states = A.year_states(facts, 2021)
+    for year in (2016, 2019, 2021):
+        assert _rows(table.read(year)) == _rows(scd.scd2_backfill(states, year))
+
+
+def test_host_jobs_fill_the_gaps_of_a_stopped_run(spark, sf0001, scratch):
+    events = spark.read.parquet(os.path.join(sf0001, "web_events.parquet"))
+    whole = web_jobs.host_dates.hosts_cumulated_backfill(events, "2023-01-01", "2023-01-20")
+    table = web_jobs.host_dates_table(spark, f"{scratch}/hosts")
+    table.write(whole.filter("cur_date <= '2023-01-10'"), web_jobs._days(dt.date(2023, 1, 1), dt.date(2023, 1, 10)))
+    table.write(whole.filter("cur_date = '2023-01-15'"), [])
+    web_jobs.catch_up_host_dates(spark, events, table.path, "2023-01-20")
+    assert _rows(table.read_upto("2023-01-20")) == _rows(whole)
+
+    store = web_jobs.ReducedStore(spark, f"{scratch}/reduced")
+    store.backfill(events, "2023-01-01", "2023-01-10")
+    for metric in ("hit_array", "unique_visitor"):
+        store.load_day(events, "2023-02-01", metric)  # the days between were never loaded
+    store.catch_up(events, "2023-02-03")
+    assert _rows(store.current()) == _rows(web_jobs.monthly_arrays.monthly_array_backfill(events, "2023-01-01", "2023-02-03"))

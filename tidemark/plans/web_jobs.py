@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.dates import as_date, in_days
 from tidemark.operators import host_dates, monthly_arrays, user_activity
-from tidemark.plans.state import MissingState, PeriodTable, read_stored, write_partitions
+from tidemark.plans.state import MissingState, PeriodTable, read_stored, staged, write_partitions
 from tidemark.sources.schemas import HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED, USER_DEVICES_CUMULATED
 
 ONE_DAY = dt.timedelta(days=1)
@@ -41,7 +41,8 @@ def host_dates_table(spark: SparkSession, path: str) -> PeriodTable:
 
 def backfill_host_dates(spark: SparkSession, events: DataFrame, path: str, start, through) -> None:
     """Write every daily snapshot from ``start`` through ``through`` in one job."""
-    write_partitions(host_dates.hosts_cumulated_backfill(events, start, through), path, ["cur_date"])
+    days = _days(as_date(start), as_date(through))
+    host_dates_table(spark, path).write(host_dates.hosts_cumulated_backfill(events, start, through), days)
 
 
 def load_host_dates(spark: SparkSession, events: DataFrame, path: str, day, bootstrap: bool = False) -> DataFrame:
@@ -49,27 +50,23 @@ def load_host_dates(spark: SparkSession, events: DataFrame, path: str, day, boot
     day = as_date(day)
     table = host_dates_table(spark, path)
     prior = table.previous(day, day - ONE_DAY, bootstrap, spark.createDataFrame([], HOSTS_CUMULATED))
-    table.write(host_dates.hosts_cumulated_step(prior, events, day))
+    table.write(host_dates.hosts_cumulated_step(prior, events, day), [day])
     return table.read(day)
 
 
 def catch_up_host_dates(spark: SparkSession, events: DataFrame, path: str, through) -> DataFrame:
-    """Load every day after the last stored one through ``through``; returns the new days' rows.
+    """Load every day up to ``through`` that is not completed; returns these days' rows.
 
-    All missing days are computed in one job and written in one commit, one
-    partition per day, so the events are scanned once. If the write is
-    interrupted nothing is committed and the next run starts after the same
-    stored day: no day is redone or skipped.
+    They are computed in one job, from the lists of the day before the first of them, so the
+    events are scanned once. Days that an interrupted run left out are not in the log of completed
+    ones, wherever they lie, and the next run loads exactly those.
     """
     table = host_dates_table(spark, path)
-    stored = table.periods()
-    if not stored:
-        raise MissingState(f"{path} holds no day to continue from")
-    last, through = stored[-1], as_date(through)
-    if last >= through:
-        return table.read(through + ONE_DAY, through)
-    table.write(host_dates.hosts_cumulated_extend(table.read(last), events, last, through))
-    return table.read(last + ONE_DAY, through)
+    if missing := table.missing(as_date(through)):
+        last = missing[0] - ONE_DAY
+        new = host_dates.hosts_cumulated_extend(table.read(last), events, last, missing[-1])
+        table.write(new.filter(F.col("cur_date").isin(missing)), missing)
+    return table.read_all(missing)
 
 
 # Monthly arrays -------------------------------------------------------------
@@ -163,12 +160,11 @@ class ReducedStore:
         self._record(rows.withColumn("loaded_through", version), list(monthly_arrays.METRICS), _days(start, through))
 
     def catch_up(self, events: DataFrame, through, gap: str = "zero") -> None:
-        """Load every day after each metric's last loaded day through ``through``.
+        """Load every day up to ``through`` from each metric's first day on that is not in the log.
 
-        Metrics last loaded on the same day are advanced together: one job
-        computes the month versions the day-by-day loads would end with and
-        the covered days are logged in the same run; a day already in the
-        log is never loaded again.
+        Metrics that lack days from the same one on are advanced together: one job computes
+        the month versions that day-by-day loads would end with, and logs the covered days after
+        their rows are written.
         """
         through = as_date(through)
         by_last: dict[dt.date, list[str]] = {}
@@ -176,8 +172,8 @@ class ReducedStore:
             done = self.loaded_days(metric)
             if not done:
                 raise MissingState(f"{metric} has no loaded day to continue from")
-            if done[-1] < through:
-                by_last.setdefault(done[-1], []).append(metric)
+            if missing := sorted(set(_days(done[0], through)).difference(done)):
+                by_last.setdefault(missing[0] - ONE_DAY, []).append(metric)
         for last, metrics in by_last.items():
             month = last.replace(day=1)
             prior = self._versions(metrics, month, last)
@@ -230,7 +226,7 @@ def rebuild_user_dates(spark: SparkSession, events: DataFrame, devices: DataFram
     through = as_date(through)
     upto = events.filter(F.to_date("event_time") <= F.lit(through))
     state = user_activity.user_devices_datelist(upto, devices).withColumn("snapshot_date", F.lit(through))
-    user_dates_table(spark, path).write(state)
+    user_dates_table(spark, path).write(state, [through])
 
 
 def load_user_dates(
@@ -241,7 +237,7 @@ def load_user_dates(
     table = user_dates_table(spark, path)
     prior = table.previous(day, day - ONE_DAY, bootstrap, spark.createDataFrame([], USER_DEVICES_CUMULATED))
     state = user_activity.user_devices_datelist_step(prior, events, devices, day)
-    table.write(state.withColumn("snapshot_date", F.lit(day)))
+    table.write(state.withColumn("snapshot_date", F.lit(day)), [day])
     return table.read(day).select(*USER_DEVICES_CUMULATED.fieldNames())
 
 
@@ -263,5 +259,5 @@ def extend_user_dates(spark: SparkSession, events: DataFrame, devices: DataFrame
     )
     fresh = user_activity.user_browser_dates(events.filter(in_days("event_time", first, last)), devices)
     state = user_activity.datelist_from_pairs(old.unionByName(fresh).distinct())
-    table.write(state.withColumn("snapshot_date", F.lit(last)))
+    table.write(state.withColumn("snapshot_date", F.lit(last)), [last])
     return table.read(last).select(*USER_DEVICES_CUMULATED.fieldNames())

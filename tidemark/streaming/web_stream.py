@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import events as E
 from tidemark.plans import web_jobs
-from tidemark.plans.state import write_partitions
+from tidemark.plans.state import PeriodTable, read_stored, write_partitions
 from tidemark.sources.ingest import split_quarantine
 from tidemark.sources.schemas import WEB_EVENTS
 
@@ -98,21 +98,13 @@ class DayCloser:
         return self.spark.read.option("basePath", self.landing).parquet(self.landing)
 
     def _landed_bounds(self) -> tuple[dt.date | None, dt.date | None]:
-        try:
-            row = self.landed().select(F.min("event_date"), F.max("event_date")).first()
-        except Exception:
-            return None, None
-        return (row[0], row[1]) if row else (None, None)
+        landed = read_stored(self.spark, self.landing)
+        return (None, None) if landed is None else tuple(landed.select(F.min("event_date"), F.max("event_date")).first())
 
     def _horizon(self) -> dt.date | None:
         """Last day that no on-time event can still reach, given the latest arrival seen."""
-        try:
-            latest = self.spark.read.parquet(self.clock).select(F.max("max_received")).first()[0]
-        except Exception:
-            return None
-        if latest is None:
-            return None
-        return (latest - LATENESS).date() - ONE_DAY
+        latest = _last_value(self.spark, self.clock, "max_received")()
+        return None if latest is None else (latest - LATENESS).date() - ONE_DAY
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: land the batch, record its latest arrival, close complete days.
@@ -165,15 +157,19 @@ def _mark(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> None
 
 
 def _last_value(spark: SparkSession, path: str, column: str) -> Callable[[], dt.date | None]:
+    """The greatest value stored at ``path``; none if nothing is stored there yet."""
+
     def closed():
-        try:
-            return spark.read.parquet(path).select(F.max(column)).first()[0]
-        except Exception:
-            return None
+        stored = read_stored(spark, path)
+        return None if stored is None else stored.select(F.max(column)).first()[0]
 
     return closed
 
 
+def _last_period(table: PeriodTable) -> Callable[[], dt.date | None]:
+    return lambda: max(table.periods(), default=None)
+
+
 def dedup_closer(spark: SparkSession, root: str) -> tuple[DayCloser, str]:
     """Deduplicated keys: the earliest-received row's user (smallest at a tie, nulls last)."""
     out, marks = f"{root.rstrip('/')}/dedup", f"{root.rstrip('/')}/closed"
@@ -227,7 +223,7 @@ def host_dates_closer(spark: SparkSession, root: str) -> tuple[DayCloser, str]:
         else:
             web_jobs.catch_up_host_dates(spark, events, path, last)
 
-    return DayCloser(spark, root, close, _last_value(spark, path, "cur_date")), path
+    return DayCloser(spark, root, close, _last_period(web_jobs.host_dates_table(spark, path))), path
 
 
 def user_dates_closer(spark: SparkSession, root: str, devices: DataFrame) -> tuple[DayCloser, str]:
@@ -237,4 +233,4 @@ def user_dates_closer(spark: SparkSession, root: str, devices: DataFrame) -> tup
     def close(events: DataFrame, first: dt.date, last: dt.date) -> None:
         web_jobs.extend_user_dates(spark, events, devices, path, first, last)
 
-    return DayCloser(spark, root, close, _last_value(spark, path, "snapshot_date")), path
+    return DayCloser(spark, root, close, _last_period(web_jobs.user_dates_table(spark, path))), path
