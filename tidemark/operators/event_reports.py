@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.events import KEY
@@ -53,6 +55,43 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
     )
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """256 bits that are equal for equal rows only.
+
+    Each value is preceded by its length, so text never runs over from one column into the next; null has none.
+    """
+    texts = [F.col(c).cast("string") for c in columns]
+    marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*marked), 256))
+
+
+def duplicate_event_report_hashed(events: DataFrame) -> DataFrame:
+    """The figures of :func:`duplicate_event_report`, comparing digests instead of whole rows.
+
+    A row is its event, without the arrival time, and an arrival time; an event has one key and one user. So
+    one cascade of sums gives all counts, each step adding up the groups of the one before: only narrow rows are
+    shuffled, and a key or date with many rows arrives as few.
+    """
+    key = F.when(F.col("host").isNotNull(), row_digest(KEY))
+    event = row_digest([c for c in events.columns if c != "received_at"])
+    narrow = events.select(F.to_date("event_time").alias("activity_date"), key.alias("key"), event.alias("event"), "user_id", "received_at")
+    rows = narrow.groupBy("activity_date", "key", "event", "user_id", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    per_event = rows.groupBy("activity_date", "key", "event", "user_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows"))
+    per_key = per_event.groupBy("activity_date", "key").agg(
+        F.sum("n").alias("n"),
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("events"),
+        (F.min("user_id") != F.max("user_id")).alias("shared"),
+    )
+    return per_key.groupBy("activity_date").agg(
+        F.sum("n").alias("row_count"),
+        F.sum("rows").alias("distinct_rows"),
+        F.sum("events").alias("distinct_events"),
+        F.count("key").alias("distinct_keys"),
+        F.count_if(F.col("key").isNotNull() & F.col("shared")).alias("multi_user_keys"),
+    )
+
+
 def late_arrival_report(events: DataFrame) -> DataFrame:
     """Per event date: rows, rows later than 1 hour and 48 hours, and the worst lag in seconds."""
     lag = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))

@@ -166,6 +166,31 @@ def monthly_array_extend(prior: DataFrame, events: DataFrame, after, through, ga
     return merged.unionByName(later)
 
 
+def late_days(events: DataFrame) -> DataFrame:
+    """Distinct (host, activity_date) with an event that arrived after the midnight ending its day."""
+    late = F.col("received_at") >= F.date_add(F.to_date("event_time"), 1).cast("timestamp_ntz")
+    return events.filter(F.col("host").isNotNull() & late).select("host", F.to_date("event_time").alias("activity_date")).distinct()
+
+
+def changed_arrays(stored: DataFrame, values: DataFrame) -> DataFrame:
+    """Rows whose array ``values`` changes: the key, loaded_through, stored_array and metric_array.
+
+    ``stored`` holds zero-rule arrays and the day that each is loaded through; ``values`` holds new values of single
+    days with the same loaded_through. stored_array is null for a row that ``stored`` lacks.
+    """
+    key = ["host", "month_start", "metric_name"]
+    days = values.withColumn("month_start", F.trunc("activity_date", "month")).groupBy(*key).agg(
+        F.max("loaded_through").alias("loaded_through"),
+        F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("activity_date"), "value"))).alias("days"),
+    )
+    old = stored.select(*key, F.col("metric_array").alias("stored_array"))
+    every_day = F.sequence(F.lit(1), F.dayofmonth("loaded_through"))
+    before = F.coalesce("stored_array", F.array().cast("array<int>"))
+    value = lambda day: F.coalesce(F.try_element_at("days", day), F.get(before, day - 1), F.lit(0))
+    new = days.join(old, key, "left").withColumn("metric_array", F.transform(every_day, value))
+    return new.filter(~F.col("metric_array").eqNullSafe(F.col("stored_array"))).select(*key, "loaded_through", "stored_array", "metric_array")
+
+
 def validate_monthly_arrays(reduced: DataFrame, through) -> DataFrame:
     """Violations in a zero-rule monthly array table, one row per (host, month_start, metric_name, violation).
 

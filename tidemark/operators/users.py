@@ -1,4 +1,4 @@
-"""Signed-in user activity: first and last seen, rolling active users, retention."""
+"""Signed-in user activity: first and last seen, rolling active users, retention, growth."""
 
 from __future__ import annotations
 
@@ -87,3 +87,36 @@ def monthly_retention(events: DataFrame, start, end) -> DataFrame:
     return pairs.join(active, ["cohort_month", "activity_month"], "left").select(
         "cohort_month", "activity_month", "cohort_users", F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users")
     )
+
+
+def growth_accounting(events: DataFrame, start, end) -> DataFrame:
+    """Per day from ``start`` to ``end``: new, retained, resurrected, churned and stale users.
+
+    A user changes its state only around its active dates, so each active date yields its few
+    changes and no row per user and day is made. Users that turn stale count +1 on that day and -1 on the day they
+    are back; the running sum of these goes over one row per day.
+    """
+    start, end = as_date(start), as_date(end)
+    by_date = Window.partitionBy("user_id").orderBy("activity_date")
+    date, before, after = F.col("activity_date"), F.lag("activity_date").over(by_date), F.lead("activity_date").over(by_date)
+    dates = user_active_dates(events).select("activity_date", before.alias("before"), after.alias("after"))
+    state = F.when(F.col("before").isNull(), "new_users").when(F.datediff(date, "before") == 1, "retained_users").otherwise("resurrected_users")
+    change = lambda day, name, n: F.struct(day.alias("activity_date"), F.lit(name).alias("state") if isinstance(name, str) else name.alias("state"), F.lit(n).alias("n"))
+    leaves = F.col("after").isNull() | (F.datediff("after", date) > 1)
+    left = F.when(
+        leaves,
+        F.array(
+            change(F.date_add(date, 1), "churned_users", 1),
+            change(F.date_add(date, 2), "stale_users", 1),
+            change(F.col("after"), "stale_users", -1),
+        ),
+    ).otherwise(F.array())
+    changes = dates.select(F.explode(F.concat(F.array(change(date, state, 1)), left)).alias("c")).select("c.*")
+    names = ["new_users", "retained_users", "resurrected_users", "churned_users", "stale_users"]
+    daily = changes.filter(F.col("activity_date") <= F.lit(end)).groupBy("activity_date").agg(
+        *[F.sum(F.when(F.col("state") == name, F.col("n")).otherwise(0)).alias(name) for name in names]
+    )
+    calendar = events.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("activity_date"))
+    every = calendar.join(daily, "activity_date", "full_outer").fillna(0, names)
+    stale = F.sum("stale_users").over(Window.orderBy("activity_date"))
+    return every.withColumn("stale_users", stale).filter(F.col("activity_date") >= F.lit(start))

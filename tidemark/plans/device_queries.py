@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import user_activity as U
 from tidemark.operators.quality import key_violations
+from tidemark.plans import web_jobs
+from tidemark.plans.state import scratch_folder
 from tidemark.sources.tables import read_table
 
 # The month the activity bitmasks describe.
@@ -53,6 +55,14 @@ def user_devices_datelist_int_all_months(spark: SparkSession, data_dir: str) ->
     return U.datelist_int_all_months(*_inputs(spark, data_dir))
 
 
+def monthly_user_load(spark: SparkSession, data_dir: str, month: str = MASK_MONTH, table: str | None = None) -> DataFrame:
+    """The monthly user job: rebuild the stored date lists, then derive the month's bitmasks from them.
+
+    ``table`` is replaced as a whole; without it, a new folder in the shared one is used.
+    """
+    return web_jobs.monthly_user_load(spark, *_inputs(spark, data_dir), table or scratch_folder(spark, "user-dates"), month)
+
+
 def browser_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active users per browser and day."""
     return U.browser_daily_active_users(*_inputs(spark, data_dir))
@@ -130,6 +140,8 @@ SELECT user_id, browser_type, CAST(date_trunc('month', activity_date) AS DATE) A
 FROM matched GROUP BY ALL"""
 )
 
+MONTHLY_USER_LOAD_SQL = _JANUARY_MASKS + " SELECT user_id, browser_type, mask, CAST(len(dates) AS INTEGER) AS active_days FROM masks"
+
 BROWSER_DAILY_ACTIVE_USERS_SQL = (
     "WITH " + MATCHED_CTE + " SELECT activity_date, browser_type, count(DISTINCT user_id) AS users FROM matched GROUP BY ALL"
 )

@@ -18,6 +18,11 @@ from tidemark.sources.schemas import ACTOR_FILMS, DEVICES, WEB_EVENTS
 from tidemark.sources.tables import read_declared, table_path
 
 
+def split_events(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Web events with an event time, and the others with the reason for which they are rejected."""
+    return split_quarantine(rows, [("missing event_time", F.col("event_time").isNotNull())])
+
+
 def _actor_films_split(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     rows = read_declared(spark, path, ACTOR_FILMS)
     return split_quarantine(
@@ -32,7 +37,7 @@ def _actor_films_split(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
 
 def _web_events_split(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     rows = read_declared(spark, path, WEB_EVENTS)
-    good, bad = split_quarantine(rows, [("missing event_time", F.col("event_time").isNotNull())])
+    good, bad = split_events(rows)
     return good.withColumn("event_date", F.to_date("event_time")), bad
 
 

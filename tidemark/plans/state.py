@@ -85,6 +85,16 @@ def write_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) -> N
     )
 
 
+def replace_table(df: DataFrame, path: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Replace the whole unpartitioned table at ``path`` by ``df``; returns what is stored then.
+
+    ``df`` is first staged and its ``keys`` are checked, so a failing job leaves the old table as it was.
+    """
+    with staged(df, name, keys) as rows:
+        rows.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None if nothing is stored there; other read errors are raised."""
     try:

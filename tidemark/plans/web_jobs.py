@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from tidemark.functions.dates import as_date, in_days
 from tidemark.operators import host_dates, monthly_arrays, user_activity
-from tidemark.plans.state import MissingState, PeriodTable, read_stored, staged, write_partitions
+from tidemark.operators.upsert import upsert
+from tidemark.plans.state import MissingState, PeriodTable, read_stored, replace_table, scratch_folder, write_partitions
 from tidemark.sources.schemas import HOST_ACTIVITY_REDUCED, HOSTS_CUMULATED, USER_DEVICES_CUMULATED
 
 ONE_DAY = dt.timedelta(days=1)
@@ -181,22 +182,60 @@ class ReducedStore:
             version = F.least(F.last_day("month_start"), F.lit(through))
             self._record(rows.withColumn("loaded_through", version), metrics, _days(last + ONE_DAY, through))
 
-    def current(self) -> DataFrame:
-        """The table as of the latest load: per metric and month, its latest version."""
+    def versions(self) -> DataFrame:
+        """(metric_name, month_start, loaded_through) of the current version of every metric and month."""
         latest = {}
         for metric in monthly_arrays.METRICS:
-            for d in self.loaded_days(metric):
-                key = (metric, d.replace(day=1))
-                latest[key] = max(latest.get(key, d), d)
-        if not latest:
-            return self.spark.createDataFrame([], HOST_ACTIVITY_REDUCED)
-        data = self.spark.read.option("basePath", self.data).parquet(self.data)
-        cond = F.lit(False)
-        for (metric, month), day in latest.items():
-            cond = cond | (
-                (F.col("metric_name") == metric) & (F.col("month_start") == F.lit(month)) & (F.col("loaded_through") == F.lit(day))
-            )
-        return data.filter(cond).select(*HOST_ACTIVITY_REDUCED.fieldNames())
+            for day in self.loaded_days(metric):
+                key = (metric, day.replace(day=1))
+                latest[key] = max(latest.get(key, day), day)
+        rows = [(*key, day) for key, day in latest.items()]
+        return self.spark.createDataFrame(rows, "metric_name string, month_start date, loaded_through date")
+
+    def _current(self) -> DataFrame:
+        """The current table, with the day that each row is loaded through."""
+        data = read_stored(self.spark, self.data)
+        if data is None:
+            return self.spark.createDataFrame([], HOST_ACTIVITY_REDUCED).withColumn("loaded_through", F.lit(None).cast("date"))
+        wanted = F.lit(False)
+        for metric, month, day in self.versions().collect():
+            wanted |= (F.col("metric_name") == metric) & (F.col("month_start") == F.lit(month)) & (F.col("loaded_through") == F.lit(day))
+        return data.filter(wanted).select(*HOST_ACTIVITY_REDUCED.fieldNames(), "loaded_through")
+
+    def current(self) -> DataFrame:
+        """The table as of the latest load: per metric and month, its latest version."""
+        return self._current().drop("loaded_through")
+
+    def correct(self, events: DataFrame, arrived_from=None) -> DataFrame:
+        """Bring events that arrived after their day was loaded into the current rows; returns the changed ones.
+
+        Only hosts and days that a late event belongs to are computed again, from all of their events, and only rows
+        whose array differs afterwards are replaced or added. Columns are those of the table and stored_array, the
+        array before, null for an added row. ``arrived_from`` limits the search to events that arrived on or after that
+        date, for a job that runs every night. Doing it again finds nothing to change. Needs arrays with a zero for
+        each quiet day.
+        """
+        versions = self.versions()
+        span = versions.agg(F.min("month_start"), F.max("loaded_through")).first()
+        if span[0] is None:
+            raise MissingState(f"{self.data} holds no loaded day to correct")
+        loaded = events.filter(in_days("event_time", *span))
+        new = loaded if arrived_from is None else loaded.filter(F.col("received_at") >= F.lit(as_date(arrived_from)).cast("timestamp_ntz"))
+        affected = loaded.withColumn("activity_date", F.to_date("event_time")).join(
+            monthly_arrays.late_days(new), ["host", "activity_date"], "left_semi"
+        )
+        values = monthly_arrays.daily_metric_values(affected.drop("activity_date"), *span).withColumn("month_start", F.trunc("activity_date", "month"))
+        values = values.join(versions, ["metric_name", "month_start"]).filter(F.col("activity_date") <= F.col("loaded_through"))
+        # Kept as the result: once they are stored, the table no longer shows what was there before.
+        found = scratch_folder(self.spark, "late-corrections")
+        monthly_arrays.changed_arrays(self._current(), values).write.parquet(found)
+        changes = self.spark.read.parquet(found)
+        touched = changes.select("metric_name", "month_start").distinct()
+        key = ["host", "month_start", "metric_name"]
+        before = self._current().join(touched, ["metric_name", "month_start"], "left_semi").select(*key, "metric_array", "loaded_through")
+        after = upsert(before, changes, key, ["metric_array", "loaded_through"])
+        write_partitions(after, self.data, ["metric_name", "month_start", "loaded_through"])
+        return changes.select(*key, "stored_array", "metric_array")
 
 
 def daily_host_load(spark: SparkSession, events: DataFrame, host_dates_path: str, reduced_path: str, day) -> DataFrame:
@@ -261,3 +300,14 @@ def extend_user_dates(spark: SparkSession, events: DataFrame, devices: DataFrame
     state = user_activity.datelist_from_pairs(old.unionByName(fresh).distinct())
     table.write(state.withColumn("snapshot_date", F.lit(last)), [last])
     return table.read(last).select(*USER_DEVICES_CUMULATED.fieldNames())
+
+
+def monthly_user_load(spark: SparkSession, events: DataFrame, devices: DataFrame, path: str, month) -> DataFrame:
+    """The monthly user job: rebuild the date lists at ``path`` as a whole, then read ``month``'s activity from them.
+
+    The new table replaces the old one only once all of it is there and no user_id is null or held twice.
+    Returns one row per user and browser active in the month: mask, whose bit d - 1 marks day d, and active_days.
+    """
+    stored = replace_table(user_activity.user_devices_datelist(events, devices), path, "user-dates", ["user_id"])
+    masks = user_activity.datelist_int(stored, month).select("user_id", F.explode("datelist_int").alias("browser_type", "mask"))
+    return masks.withColumn("active_days", F.bit_count("mask").cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators import approx, event_reports, events, host_dates, monthly_arrays, users
+from tidemark.operators import approx, event_reports, events, host_dates, monthly_arrays, sessions, users
 from tidemark.sources.tables import read_table
 
 # Span of event times the daily and monthly jobs load.
@@ -122,6 +122,26 @@ def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_reports.duplicate_event_report(_events(spark, data_dir))
 
 
+def duplicate_event_report_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duplicate report from digests of rows, for tables too wide to shuffle whole."""
+    return event_reports.duplicate_event_report_hashed(_events(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of signed-in users per host: start, end, hits, entry and exit page."""
+    return sessions.user_sessions(_events(spark, data_dir)).drop("source")
+
+
+def visit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and referring site: visits, visitors and hits."""
+    return sessions.visit_sources(sessions.user_sessions(_events(spark, data_dir)))
+
+
+def user_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the span: new, retained, resurrected, churned and stale users."""
+    return users.growth_accounting(_events(spark, data_dir), FIRST_DAY, LAST_DAY)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date: rows arriving over 1 hour and over 48 hours late, worst lag."""
     return event_reports.late_arrival_report(_events(spark, data_dir))
@@ -366,3 +386,51 @@ WHERE false"""
 HOSTS_CUMULATED_VALIDATION_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS host, CAST(NULL AS DATE) AS cur_date, CAST(NULL AS VARCHAR) AS violation
 WHERE false"""
+
+_SESSIONS_CTE = """
+pairs AS (
+    SELECT user_id, host, event_time, url, min(nullif(regexp_extract(referrer, '(?s)^.*?://([^/?#]*)', 1), '')) AS site
+    FROM web_events WHERE user_id IS NOT NULL AND host IS NOT NULL AND event_time IS NOT NULL
+    GROUP BY user_id, host, event_time, url
+),
+pauses AS (
+    SELECT *, event_time - lag(event_time) OVER (PARTITION BY user_id, host ORDER BY event_time) > INTERVAL 30 MINUTE AS new FROM pairs
+),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY user_id, host ORDER BY event_time) AS visit FROM pauses
+),
+sessions AS (
+    SELECT user_id, host, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS hits,
+           first(url ORDER BY event_time, url) AS entry_url, first(url ORDER BY event_time DESC, url) AS exit_url,
+           (list(site ORDER BY event_time, url))[1] AS source
+    FROM numbered GROUP BY user_id, host, visit
+)"""
+
+USER_SESSIONS_SQL = "WITH " + _SESSIONS_CTE + " SELECT * EXCLUDE (source) FROM sessions"
+
+VISIT_SOURCES_SQL = (
+    "WITH "
+    + _SESSIONS_CTE
+    + """
+SELECT host, source, count(*) AS visits, count(DISTINCT user_id) AS visitors, sum(hits) AS hits FROM sessions GROUP BY host, source"""
+)
+
+USER_GROWTH_ACCOUNTING_SQL = """
+WITH active AS (
+    SELECT DISTINCT user_id, CAST(event_time AS DATE) AS d FROM web_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+),
+seen AS (SELECT user_id, min(d) AS first_day FROM active GROUP BY user_id),
+days AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2023-03-31', INTERVAL 1 DAY)) AS DATE) AS day),
+states AS (
+    SELECT day, s.first_day = day AS is_new, t.d IS NOT NULL AS today, y.d IS NOT NULL AS yesterday
+    FROM days JOIN seen s ON s.first_day <= day
+    LEFT JOIN active t ON t.user_id = s.user_id AND t.d = day
+    LEFT JOIN active y ON y.user_id = s.user_id AND y.d = day - 1
+)
+SELECT day AS activity_date,
+       count(*) FILTER (WHERE is_new) AS new_users,
+       count(*) FILTER (WHERE today AND yesterday) AS retained_users,
+       count(*) FILTER (WHERE today AND NOT yesterday AND NOT is_new) AS resurrected_users,
+       count(*) FILTER (WHERE NOT today AND yesterday) AS churned_users,
+       count(*) FILTER (WHERE NOT today AND NOT yesterday) AS stale_users
+FROM days LEFT JOIN states USING (day) GROUP BY day"""
