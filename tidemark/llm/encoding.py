@@ -10,6 +10,7 @@ the right one, and links back to the shorter prefixes give the ids.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
 
@@ -39,7 +40,7 @@ class Encoder:
         self.endings.make_automaton()
         self.word_ids, self.chunks = Kept(self.encode_word), Chunks(self.words, self.joined)
         self.stands: dict[int, bool] = {}
-        self.borders: dict[tuple[int, int], bool] = {}
+        self.borders: dict[int, bool] = {}
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves the border between two neighbouring tokens as it is.
@@ -77,25 +78,27 @@ class Encoder:
 
     def border(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left``, remembered: few pairs make up most of a corpus."""
-        if len(self.borders) >= MOST_KEPT:
+        if len(self.borders) >= 2 * MOST_KEPT:
             self.borders.clear()
-        found = self.borders[left, right] = self.whole(right) and self.compatible(left, right)
+        found = self.borders[left << 32 | right] = self.whole(right) and self.compatible(left, right)
         return found
 
     def encode_word(self, word: str) -> bytes:
         """The ids of a word, as 32-bit integers."""
-        last: list[int] = [-1] * len(word)
-        size = [0] * len(word)
-        known = self.borders.get
+        last, size = [-1] * len(word), [0] * len(word)
+        known, stands = self.borders.get, self.stands.get
         for end, (length, token) in self.endings.iter(word):
             if last[end] >= 0:
                 continue
             if length > end:
-                fits = self.whole(token)
-            elif (before := last[end - length]) < 0:
-                continue
-            elif (fits := known((before, token))) is None:
-                fits = self.border(before, token)
+                fits = stands(token) or self.whole(token)
+            else:
+                before = last[end - length]
+                if before < 0:
+                    continue
+                fits = known(before << 32 | token)
+                if fits is None:
+                    fits = self.border(before, token)
             if fits:
                 last[end], size[end] = token, length
         ids, at = [], len(word) - 1
@@ -104,6 +107,12 @@ class Encoder:
             at -= size[at]
         return array("I", ids[::-1]).tobytes()
 
+    def forget(self) -> None:
+        """Drop what was learnt from texts."""
+        self.word_ids.forget()
+        self.chunks.forget()
+        self.borders.clear()
+
     def joined(self, pieces: list[tuple[str, int | None]]) -> bytes:
         return b"".join([self.word_ids[word] if added is None else array("I", [added]).tobytes() for word, added in pieces])
 
@@ -145,10 +154,14 @@ def encoded(text: str | Column, path: str) -> Column:
     """The ids of a text column under the tokenizer file at ``path``, which every executor must have."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = [encoder(path).encode(text.as_py()) for text in texts]
-        ends = np.cumsum([0, *(len(p) // 4 for p in parts)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            for texts in batches:
+                parts = [encoder(path).encode(text.as_py()) for text in texts]
+                ends = np.cumsum([0, *(len(p) // 4 for p in parts)])
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+        finally:
+            encoder(path).forget()  # the worker lives on and may do other work next
 
     # Else the planner would copy this into each expression that uses the ids.
     return encode.asNondeterministic()(text)

@@ -7,13 +7,15 @@ each merge makes the word one token shorter: the count is that of the symbols le
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shared import add_fields, value_function
+from .shared import add_fields
 from .vocabulary import Chunks, Kept, Vocabulary
 
 
@@ -56,6 +58,11 @@ class Counter:
     def count(self, text: str | None) -> int:
         return sum(self.chunks.of(text or ""))
 
+    def forget(self) -> None:
+        """Drop what was learnt from texts."""
+        self.counts.forget()
+        self.chunks.forget()
+
 
 @cache
 def counter(path: str) -> Counter:
@@ -70,12 +77,17 @@ def count_tokens(df: DataFrame, path: str, limit: int, text: str = "text") -> Da
     Columns with these names are replaced; others stay.
     """
 
-    def count(value: str | None) -> int:
-        return counter(path).count(value)
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            for texts in batches:
+                yield pa.array([counter(path).count(value.as_py()) for value in texts], pa.int64())
+        finally:
+            counter(path).forget()  # the worker lives on and may do other work next
 
     counted = F.struct(
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-        value_function(count, "long")(text).alias("n_tokens"),
+        count(text).alias("n_tokens"),
     )
     counted = add_fields(df, counted, ["n_bytes", "n_tokens"])
     return add_fields(counted, F.struct((F.col("n_tokens") > limit).alias("over_limit")), ["over_limit"])

@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 # Control characters that Python takes for white space and tokenizer patterns don't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 CHUNK = re.compile(r"\s*\S+|\s+")
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))  # of the Latin alphabet
+MARKS = ".,;:!?"
 MOST_KEPT = 150_000
 LONG = 50  # longer strings are not kept
 
@@ -37,6 +39,20 @@ class Vocabulary:
         self.split_added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         tokenizer = Tokenizer.from_file(path)
         self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.learn_letters()
+
+    def learn_letters(self) -> None:
+        """Find out how words of plain letters look to the merges, so that most of them need not be split by the library.
+
+        That holds for letters that stay within one word, after a space and before a mark or the next white space.
+        """
+        split = lambda text: [word for word, _ in self.pieces(text)]
+        self.lead = split(" a")[0][:-1]
+        alone = {c: split(f"a{c}a") for c in LETTERS}
+        self.letters = {ord(c): word[0][1:-1] for c, word in alone.items() if len(word) == 1 and split(f" {c}") == [self.lead + word[0][1:-1]]}
+        self.marks = {m: split(f" a{m}")[1:] for m in MARKS if split(f" a{m}")[:-1] == [f"{self.lead}a"]} | {"": []}
+        letters, marks = ("".join(map(re.escape, found)) for found in (map(chr, self.letters), self.marks))
+        self.plain = re.compile(f" ([{letters}]+)([{marks}]?)")
 
     def pieces(self, text: str) -> list[tuple[str, int | None]]:
         """The words that merges stay within, and the added tokens with their ids, in order."""
@@ -59,20 +75,32 @@ class Vocabulary:
 
 
 class Kept(dict):
-    """What a function gives for each word, kept until there are :data:`MOST_KEPT`."""
+    """What a function gives for each word, for the words used of late.
+
+    Once half of :data:`MOST_KEPT` are held, they become the old ones. Those used again move
+    back, and the rest goes when there are as many new ones.
+    """
 
     def __init__(self, function: Callable[[str], object]):
         super().__init__()
         self.function = function
+        self.old: dict[str, object] = {}
 
     def __missing__(self, word: str) -> object:
-        value = self.function(word)
+        value = self.old.get(word)
+        if value is None:
+            value = self.function(word)
         if len(word) < LONG:
-            if len(self) >= MOST_KEPT:
+            if len(self) >= MOST_KEPT // 2:
+                self.old = dict(self)
                 self.clear()
             self[word] = value
         return value
 
+    def forget(self) -> None:
+        self.clear()
+        self.old = {}
+
 
 class Chunks:
     """Values for the chunks of texts: a run of white space and what follows it up to the next.
@@ -84,6 +112,7 @@ class Chunks:
     def __init__(self, vocabulary: Vocabulary, value: Callable[[list], object]):
         self.vocabulary, self.value = vocabulary, value
         self.known: dict[str, object] = {}
+        self.old: dict[str, object] = {}
 
     def of(self, text: str) -> list:
         """The values of a text's chunks, in order."""
@@ -91,28 +120,36 @@ class Chunks:
             return [self.value(self.vocabulary.pieces(text))]
         chunks = CHUNK.findall(text)
         if new := set(chunks).difference(self.known):
-            if len(self.known) >= MOST_KEPT:
-                self.known.clear()
+            if len(self.known) >= MOST_KEPT // 2:
+                self.old, self.known = self.known, {}
                 new = set(chunks)
-            self.learn(new)
+            again = {chunk: self.old[chunk] for chunk in new if chunk in self.old}
+            self.known.update(again)
+            self.learn(new.difference(again))
         values = [*map(self.known.__getitem__, chunks)]
         for chunk in new:
             if len(chunk) >= LONG:
                 del self.known[chunk]
         return values
 
+    def forget(self) -> None:
+        self.known, self.old = {}, {}
+
     def learn(self, new: set[str]) -> None:
         words = self.vocabulary
-        plain = []
+        others = []
         for chunk in new:
-            if words.split_added.search(chunk) or not chunk[0].isspace() or chunk.isspace():
+            if match := words.plain.fullmatch(chunk):
+                pieces = [words.lead + match[1].translate(words.letters), *words.marks[match[2]]]
+                self.known[chunk] = self.value([(word, None) for word in pieces])
+            elif words.split_added.search(chunk) or not chunk[0].isspace() or chunk.isspace():
                 self.known[chunk] = self.value(words.pieces(chunk))
             else:
-                plain.append(chunk)
-        texts = [*map(words.normalizer.normalize_str, plain)] if words.normalizer else plain
+                others.append(chunk)
+        texts = [*map(words.normalizer.normalize_str, others)] if words.normalizer else others
         found = words.pre_tokenizer.pre_tokenize_str("".join(texts))
         at = end = 0
-        for chunk, text in zip(plain, texts, strict=True):
+        for chunk, text in zip(others, texts, strict=True):
             end += len(text)
             begin = at
             while at < len(found) and found[at][1][0] < end:
