@@ -25,8 +25,8 @@ from .suffixes import BASES, Suffixes
 
 LENGTH = 400
 PIECE = 100
-BLOCK = 1 << 20
-HOT = 20_000  # occurrences of an anchor from which on its surroundings are not sorted in one task
+BLOCK = 1 << 18
+HOT = 5000  # different surroundings of an anchor, beyond which they are not sorted in one task
 
 ANCHORS = (
     "piece array<long>, place array<int>, begin array<int>, end array<int>, around array<long>, "
@@ -233,19 +233,18 @@ def without_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     )
     each = F.arrays_zip(*(F.col(f"a.{name}").alias(name) for name in ("piece", "place", "begin", "end", "around")))
     found = marked.select("text_id", F.explode(each).alias("x")).select("text_id", "x.*")
-    shared = found.groupBy("piece").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ"))
-    several = found.join(shared.where("n > 1"), "piece")
     # Of equal surroundings the first are compared with others.
-    equal = several.groupBy("piece", "around").agg(F.count("*").alias("copies"), F.min(F.struct("text_id", "place")).alias("first"))
+    equal = found.groupBy("piece", "around").agg(F.count("*").alias("copies"), F.min(F.struct("text_id", "place")).alias("first"))
+    shared = equal.groupBy("piece").agg(F.sum("copies").alias("n"), F.count("*").alias("kinds")).where("n > 1")
     items = (
-        several.join(equal, ["piece", "around"])
+        found.join(equal.join(shared, "piece"), ["piece", "around"])
         .select(
             "text_id",
             F.struct(
                 "piece", "place", "begin", "end",
                 ((F.col("copies") > 1) & (F.col("end") - F.col("begin") >= LENGTH)).alias("repeated"),
-                (F.col("differ") & (F.struct("text_id", "place") == F.col("first"))).alias("compare"),
-                (F.col("n") > HOT).alias("hot"),
+                ((F.col("kinds") > 1) & (F.struct("text_id", "place") == F.col("first"))).alias("compare"),
+                (F.col("kinds") > HOT).alias("hot"),
             ).alias("item"),
         )
         .where("item.repeated or item.compare")

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 BASES = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)
 
 
-@cache
+POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """base ** i and its inverse, both modulo 2 ** 64, for i below ``size``."""
-    with np.errstate(over="ignore"):
-        up = np.full(size, base, np.uint64)
-        down = np.full(size, pow(base, -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        return np.cumprod(up), np.cumprod(down)
+    """base ** i and its inverse, both modulo 2 ** 64, for i below ``size`` at least.
+
+    The longest arrays so far are kept for each base.
+    """
+    if base not in POWERS or len(POWERS[base][0]) < size:
+        with np.errstate(over="ignore"):
+            up = np.full(size, base, np.uint64)
+            down = np.full(size, pow(base, -1, 1 << 64), np.uint64)
+            up[0] = down[0] = 1
+            POWERS[base] = np.cumprod(up), np.cumprod(down)
+    return POWERS[base]
 
 
 class Suffixes:
