@@ -205,6 +205,42 @@ def test_slots_have_to_agree():
     assert decontaminate.consistent_part([{**row, "slots": ["0:maria", "3:peter"]}])[1] == 0
 
 
+def longest_agreeing(item: str, text: str) -> int:
+    """Tokens of the longest part, at equal places, in which one value stands for one other, trying all parts."""
+    ours, theirs = (decontaminate.Template(t) for t in (text, item))
+    n, size = len(ours.tokens), decontaminate.WINDOW
+    same = [(a == b) for a, b in zip(ours.hashes(size, False).tolist(), theirs.hashes(size, False).tolist(), strict=True)]
+    covered = [any(same[max(0, i - size + 1) : i + 1]) for i in range(n)]
+    best = 0
+    for i in range(n):
+        for j in range(i + size, n + 1):
+            pairs = {(theirs.tokens[k].casefold(), ours.tokens[k].casefold()) for k in range(i, j) if ours.slot[k]}
+            if all(covered[i:j]) and len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs):
+                best = max(best, j - i)
+    return best
+
+
+def test_all_consistent_parts_are_found(spark):
+    draw = random.Random(9)
+    for _ in range(200):
+        words = [draw.choice(["alpha", "beta", "gamma", "delta"]) if draw.random() < 0.7 else draw.choice(["Alice", "Maria", "12", "7"]) for _ in range(30)]
+        change = lambda w: draw.choice(["Peter", "Alice", "Maria"]) if w[0].isupper() else draw.choice(["12", "99"]) if w.isdigit() else w
+        item, text = " ".join(words), " ".join(change(w) if draw.random() < 0.5 else w for w in words)
+        ours, theirs = (decontaminate.Template(t) for t in (text, item))
+        size = decontaminate.WINDOW
+        a, b = ours.hashes(size, False), theirs.hashes(size, False)
+        places = (a == b).nonzero()[0]
+        pairs = zip(ours.windows(places, a, size, False), theirs.windows(places, b, size, False), strict=True)
+        rows = [{"item_place": w["place"], "size": size, "slots": w["slots"], "item_slots": v["slots"]} for w, v in pairs]
+        found = decontaminate.consistent_part(rows)[1] if rows else 0
+        assert found == longest_agreeing(item, text)
+    # The names differ at both ends, but most of the passage agrees.
+    item = "Alice went to buy some bread and a little cheese when the old shop had opened and Alice paid"
+    text = item.replace("Alice", "Maria", 1).replace("Alice", "Peter")
+    items, docs = (spark.createDataFrame([(1, t)], f"{name} long, text string") for t, name in ((item, "item_id"), (text, "doc_id")))
+    assert [(r["n_tokens"], r["exact"]) for r in decontaminate.benchmark_passages(docs, items).collect()] == [(18, False)]
+
+
 def test_licenses(spark, odd_rows):
     rows = [
         (1, "Text. Licensed under CC BY-NC 4.0. All rights reserved."),

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 from uuid import uuid4
 
 import pytest
@@ -59,6 +60,29 @@ def test_a_story_beside_article_cards():
     assert html_text.main_text(f"<article>{story}</article><p>Written by a person who also wrote other things, some of them on this page.") == text
 
 
+def test_faulty_markup_loses_no_text():
+    story = "".join(f"<p>Paragraph {i} of a story that is long enough to count as text on this page.</p>" for i in range(4))
+    text = html_text.main_text(story)
+    for tag in ("<p class=it's>", "<p title=\"a\"\">", "<p title='a > b'>", "<p a = \"x\" b>", "<p \">", "<p a=>"):
+        assert html_text.main_text(f"<article>{tag}It's the first line.</p>{story}It's done</article>") == f"It's the first line.\n{text}\nIt's done"
+    linked = story.replace("<p>Paragraph 2", "<p><a href=/report>Read the whole report</a></p><p>Paragraph 2")
+    assert "\nRead the whole report\n" in html_text.main_text(linked)
+    assert html_text.main_text(f"<ul><li><a href=/>Home</a><li><a href=/b>News</a></ul>{story}") == text
+
+
+@pytest.mark.parametrize(
+    "page", ["<a {n}\"", "{n}<div>", "<div>{n}</b>", "<a href={n}'", "<script {n}\"", "<!--{n}", "<p a={n}=", "<svg>{n}<svg>", "<{n}a", "<a b='{n}\""]
+)
+def test_time_grows_with_the_page(page):
+    part = page.replace("{n}", "")
+    seconds = []
+    for n in (10_000, 40_000):
+        begin = time.process_time()
+        html_text.main_text("<div>" * n + part * n if "</b>" in page else part * n)
+        seconds.append(time.process_time() - begin)
+    assert seconds[1] < 12 * seconds[0] + 0.5
+
+
 def test_archive_round_trip(spark, pages):
     folder = f"{shared_folder(spark)}/captures-{uuid4().hex}"
     warc.write_archive(pages, folder)

@@ -144,26 +144,33 @@ def text_windows(text: str | None, kinds: list[tuple[int, bool]], wanted: np.nda
 def consistent_part(matches: list[dict]) -> tuple[int, int, bool]:
     """Place in the item, tokens and exactness of the longest part whose slots agree.
 
-    The matches are windows of one item on one line-up with a document.
+    The matches are windows of one item on one line-up with a document. At a slot that contradicts earlier ones, the
+    part goes on from just behind the last of these. What is shorter than a window counts as nothing.
     """
-    best = (0, 0, True)
-    begin = end = None
-    there: dict = {}
-    back: dict = {}
-    for place, size, ours, theirs in sorted((m["item_place"], m["size"], m["slots"], m["item_slots"]) for m in matches):
-        pairs = [(a.partition(":")[2], b.partition(":")[2]) for a, b in zip(theirs, ours, strict=True)]
-        agree = all(there.get(a, b) == b and back.get(b, a) == a for a, b in pairs)
-        agree = agree and len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(set(pairs))
-        if begin is None or place > end or not agree:
-            begin, there, back = place, {}, {}
-            if len({a for a, _ in pairs}) != len(set(pairs)) or len({b for _, b in pairs}) != len(set(pairs)):
-                begin = None
+    windows = sorted((m["item_place"], m["item_place"] + m["size"], m["slots"], m["item_slots"]) for m in matches)
+    best = (min(end - place for place, end, *_ in windows) - 1, 0, True)
+    begin = end = changed = -1
+    there: dict[str, tuple[str, int]] = {}  # what a value of the item stands for, and where it did so last
+    back: dict[str, tuple[str, int]] = {}
+    seen = -1  # the last slot looked at
+    for place, window_end, ours, theirs in windows:
+        if place > end:
+            begin, changed, there, back = place, -1, {}, {}
+        for our, their in zip(ours, theirs, strict=True):
+            offset, _, b = our.partition(":")
+            a, at = their.partition(":")[2], place + int(offset)
+            if at <= seen:
                 continue
-        there.update(pairs)
-        back.update((b, a) for a, b in pairs)
-        end = place + size
-        best = max(best, (end - begin, -begin, all(a == b for a, b in there.items())))
-    return -best[1], best[0], best[2]
+            for known, one, other in ((there, a, b), (back, b, a)):
+                if known.get(one, (other,))[0] != other and known[one][1] >= begin:
+                    best = max(best, (at - begin, -begin, changed < begin))
+                    begin = known[one][1] + 1
+            there[a], back[b], seen = (b, at), (a, at), at
+            changed = at if a != b else changed
+        end = max(end, window_end)
+        best = max(best, (end - begin, -begin, changed < begin))
+    tokens, place, exact = best
+    return (-place, tokens, exact) if tokens >= min(e - p for p, e, *_ in windows) else (0, 0, True)
 
 
 def benchmark_passages(

@@ -24,11 +24,13 @@ SURGE = 80  # characters in a window of lines
 WEIGHT = SURGE  # of a character in the main article, so that a short one surges, too
 LONE = 10 * SURGE  # characters that a line needs to count beside a main article, if no text is next to it
 
+# A quote opens a value right after "=" only, as in browsers. Nothing here is read twice, however faulty the tag.
+ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|\]\]>|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|select|canvas|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
-    r"(?:/>|>.*?(?:</(?P=raw)\s*>|\Z))"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    rf"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|select|canvas|object)\b{ATTRIBUTES}"
+    r"(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z)|\Z)"
+    rf"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>{ATTRIBUTES})(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 INLINE = frozenset(
@@ -74,22 +76,43 @@ def outside(name: str, attributes: str) -> bool:
     return hidden or not ROLES.isdisjoint(found.get("role", "").split()) or not MARKS.isdisjoint(names(found))
 
 
+class Open:
+    """The elements open at a place in a page, outermost first; each is a tuple that begins with its name."""
+
+    def __init__(self):
+        self.elements: list[tuple] = []
+        self.counts: Counter[str] = Counter()
+
+    def add(self, *element) -> None:
+        self.elements.append(element)
+        self.counts[element[0]] += 1
+
+    def close(self, name: str | None = None) -> list[tuple]:
+        """Close the innermost element called ``name`` and all in it, or everything; none if no such element is open."""
+        closed = []
+        while self.elements and (name is None or self.counts[name]):
+            closed.append(self.elements.pop())
+            self.counts[closed[-1][0]] -= 1
+            if closed[-1][0] == name:
+                break
+        return closed
+
+
 def outside_elements(html: str, tags: list[re.Match]) -> set[int]:
     """Which tags open an element to leave out.
 
     It is marked as no part of the article, and holds neither an article nor most of the page's text.
     """
-    open_: list[tuple[str, int, bool, int, int]] = []  # name, tag, outside, text and articles before it
+    open_ = Open()  # name, tag, outside, text and articles before it
     marked: list[tuple[int, str, int, int]] = []
     size = articles = inside = at = 0
 
-    def close(depth: int) -> None:
+    def close(name: str | None = None) -> None:
         nonlocal inside
-        while len(open_) > depth:
-            name, number, is_outside, size_before, articles_before = open_.pop()
-            inside -= name in ARTICLE
+        for other, number, is_outside, size_before, articles_before in open_.close(name):
+            inside -= other in ARTICLE
             if is_outside:
-                marked.append((number, name, size - size_before, articles - articles_before))
+                marked.append((number, other, size - size_before, articles - articles_before))
 
     for number, tag in enumerate(tags):
         size += len(html[at : tag.start()].strip())
@@ -100,17 +123,15 @@ def outside_elements(html: str, tags: list[re.Match]) -> set[int]:
         if name in VOID or attributes.endswith("/"):
             continue
         if tag["close"]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if depth is not None:
-                close(depth)
+            close(name)
             continue
         is_outside = not (name == "header" and inside) and outside(name, attributes)
         if name not in ("p", "li") or is_outside:
-            open_.append((name, number, is_outside, size, articles))
+            open_.add(name, number, is_outside, size, articles)
             inside += name in ARTICLE
             articles += name in ARTICLE and COMMENTS.isdisjoint(names(attribute_values(attributes)))
     size += len(html[at:].strip())
-    close(0)
+    close()
     return {number for number, name, held, own in marked if name == "title" or not own and held * 2 <= size}
 
 
@@ -122,17 +143,16 @@ def page_lines(html: str) -> tuple[list[str], list[bool], list[int], set[int]]:
     lines, links_only, articles, titled = [], [], [], set()
     text: list[str] = []
     linked = 0
-    open_: list[tuple[str, bool, bool]] = []  # name, outside, article
+    open_ = Open()  # name, outside, article
     skip = article = links = at = count = 0
 
     def end_line(blank: bool = False) -> None:
         nonlocal linked
         line = " ".join(unescape("".join(text)).split())
-        if not line and not blank:
-            return
-        lines.append(line)
-        links_only.append(linked * 2 > len(line))
-        articles.append(count if article else 0)
+        if line or blank:
+            lines.append(line)
+            links_only.append(linked * 2 > len(line))
+            articles.append(count if article else 0)
         text.clear()
         linked = 0
 
@@ -153,21 +173,19 @@ def page_lines(html: str) -> tuple[list[str], list[bool], list[int], set[int]]:
         if name in VOID or tag["attributes"].endswith("/"):
             continue
         if tag["close"]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            while depth is not None and len(open_) > depth:
-                other, was_outside, was_article = open_.pop()
+            for other, was_outside, was_article in open_.close(name):
                 skip, article, links = skip - was_outside, article - was_article, links - (other == "a")
         elif name not in ("p", "li"):  # these are often left open, and hold no blocks
             kind = (name, number in left_out, name in ARTICLE)
             if kind[1] and not skip and name not in INLINE:
                 end_line(blank=True)
-            open_.append(kind)
+            open_.add(*kind)
             count += kind[2] and not article
             if name == "h1" and not skip:
                 titled.add(count if article else 0)
             skip, article, links = skip + kind[1], article + kind[2], links + (name == "a")
         elif number in left_out:
-            open_.append((name, True, False))
+            open_.add(name, True, False)
             skip += 1
     if not skip:
         text.append(html[at:])
@@ -207,7 +225,11 @@ def main_text(html: str | None) -> str:
     kept: list[str] = []
     last: dict[int, int] = {}  # the last line kept of each article; a whole window without text is a dive
     for i, (line, weight, article) in enumerate(zip(lines, weights, articles, strict=True)):
-        if weight and (sums[i] >= surge or i - last.get(article, -WINDOW - 1) <= WINDOW):
+        before = last.get(article, -WINDOW - 1)
+        if weight and (sums[i] >= surge or i - before <= WINDOW):
+            # Up to a dive all text counts, also a paragraph that is one link.
+            if i - before <= WINDOW:
+                kept += [lines[j] for j in range(before + 1, i) if lines[j] and articles[j] == article]
             kept.append(line)
             last[article] = i
     return "\n".join(kept)

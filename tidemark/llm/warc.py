@@ -228,4 +228,6 @@ def read_captures(spark: SparkSession, folder: str, urls: DataFrame, with_payloa
     captures = to_arrow_schema(StructType.fromDDL(CAPTURE))
     keys = urls.select(url_key("url").alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
     blocks = keys.mapInArrow(locate, "name string, offset long, length long, key string")
-    return blocks.groupBy("name", "offset", "length").agg(F.collect_set("key").alias("keys")).mapInArrow(read, CAPTURE)
+    # A few bytes name a large block, so the number of tasks follows that of the files, not the size of these rows.
+    spread = blocks.repartition(max(1, len(shards)), "name", "offset", "length")
+    return spread.groupBy("name", "offset", "length").agg(F.collect_set("key").alias("keys")).mapInArrow(read, CAPTURE)
