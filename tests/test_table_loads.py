@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tidemark.operators import actors as A
 from tidemark.operators import monthly_arrays, scd
 from tidemark.operators.dedup import dedup_by_key
-from tidemark.plans import actor_jobs, device_queries, game_queries, web_jobs
+from tidemark.plans import actor_jobs, builds, device_queries, game_queries, web_jobs
 from tidemark.plans.deliveries import EventDeliveries
+from tidemark.plans.expiry import expire_users
 from tidemark.plans.state import KeyViolation, replace_table
 from tidemark.sources.schemas import ACTOR_FILMS, WEB_EVENTS
 from tests.compare import assert_same, canonical
@@ -113,6 +114,28 @@ def test_whole_tables_are_replaced(spark, sf0001, scratch):
         assert lines.count() == given.select("game_id", "team_id", "player_id").distinct().count()
 
 
+def test_expired_users_are_forgotten(spark, odd, scratch):
+    builds.web_events_ingest(spark, odd, scratch)
+    builds.user_devices_datelist(spark, odd, scratch)
+    paths = [f"{scratch}/{name}" for name in ("web_events", "quarantine", "user_devices_cumulated")]
+    given, lists = _table(spark, odd, "web_events"), spark.read.parquet(paths[2]).count()
+    last = given.filter("user_id is not null").groupBy("user_id").agg(F.max("received_at").alias("last"))
+    quiet = {r["user_id"] for r in last.filter("last < '2023-02-01'").collect()}
+    report = expire_users(spark, *paths, "2023-02-01").collect()
+    assert quiet and sum(r["row_count"] for r in report) == given.count()
+    assert sum(r["expired_rows"] for r in report) == given.filter(F.col("user_id").isin(quiet)).count()
+
+    def stored():
+        return spark.read.parquet(paths[0]).select(given.columns).unionByName(spark.read.parquet(paths[1]).select(given.columns))
+
+    gone = F.coalesce(F.col("user_id").isin(quiet), F.lit(False))
+    expected = _rows(given.withColumns({name: F.when(~gone, F.col(name)) for name in ("user_id", "device_id")}))
+    assert _rows(stored()) == expected
+    assert spark.read.parquet(paths[2]).filter(F.col("user_id").isin(quiet)).count() == 0 < spark.read.parquet(paths[2]).count() < lists
+    again = expire_users(spark, *paths, "2023-02-01").collect()
+    assert sum(r["expired_rows"] for r in again) == 0 and _rows(stored()) == expected
+
+
 def test_a_table_with_repeated_keys_is_not_replaced(spark, scratch):
     good, bad = (spark.createDataFrame(rows, "id int") for rows in ([(1,)], [(2,), (2,)]))
     replace_table(good, f"{scratch}/t", "t", ["id"])
