@@ -19,11 +19,21 @@ from . import (
     secrets,
     simhash,
     token_counts,
+    url_reputation,
     warc,
     whitening,
 )
 from .shared import shared_folder
 
+# (allow or block, host, path)
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -103,6 +113,17 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_captures(spark, folder, pages, with_payload=False).drop("payload")
 
 
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the URL rules and the reputation of their hosts let pass.
+
+    A host's reputation comes from its pages that carry a labelled document, bad if of low quality or toxic.
+    """
+    pages, documents, labels = (table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
+    outcomes = url_reputation.outcomes_by_text(pages, documents, labels.select("doc_id", bad.alias("bad")))
+    return url_reputation.judge_urls(pages, outcomes, URL_RULES)
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(table(spark, data_dir, "documents"))
