@@ -70,9 +70,10 @@ def longest_paragraph(paragraphs: Column) -> Column:
 def outcomes_by_text(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(``url``, ``bad``) of the ``pages`` (``url``, ``html``) that carry a text of ``documents`` with a label.
 
-    ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``bad`` (0 or 1). Page and text are matched by their longest paragraph, so markup, menus and line breaks do not matter. Where
-    equal paragraphs have different labels, the page is bad if most of them are. Pages and texts that are null, or
-    have no paragraph of :data:`LEAST_LETTERS` letters, match nothing.
+    ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``bad`` (0 or 1). Page and text are
+    matched by their longest paragraph, so markup, menus and line breaks do not matter. Where equal paragraphs have
+    different labels, the page is bad if most of them are. Pages and texts that are null, or have no paragraph of
+    :data:`LEAST_LETTERS` letters, match nothing.
     """
     shown = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>", "<p>")
     shown = F.regexp_replace(shown, r"(?i)</?(a|abbr|b|code|em|font|i|mark|s|small|span|strong|sub|sup|u)(\s[^<>]*)?>", "")
