@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.classes import QUALITY_CLASSES
 from tidemark.operators import actors as A
 from tidemark.operators import approx
+from tidemark.operators import connections
 from tidemark.operators import scd
 from tidemark.operators.quality import domain_violations, key_violations
+from tidemark.plans.state import scratch_folder
 from tidemark.sources.tables import read_table
 
 # Last year of the film facts; the yearly jobs advance state up to it.
@@ -153,6 +155,21 @@ def quality_class_domain_violations(spark: SparkSession, data_dir: str) -> DataF
     return domain_violations(states, "quality_class", QUALITY_CLASSES, keep=["actorid", "current_year"])
 
 
+def actor_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor: how many others share a film, and the fewest steps over shared films from the busiest actor.
+
+    ``distance`` is null where no chain of films leads to the actor.
+    """
+    credits = _facts(spark, data_dir)
+    folder = scratch_folder(spark, "actor-separation")
+    connections.costar_links(credits).write.parquet(f"{folder}/links")
+    links = spark.read.schema("actorid string, costar string").parquet(f"{folder}/links")
+    steps = connections.distances(links, connections.busiest_actor(credits), f"{folder}/steps")
+    costars = links.groupBy("actorid").agg(F.count("*").alias("costars"))
+    actors = credits.select("actorid").dropna().distinct().join(costars, "actorid", "left").join(steps, "actorid", "left")
+    return actors.select("actorid", F.coalesce("costars", F.lit(0)).cast("long").alias("costars"), "distance")
+
+
 # DuckDB statements stating what the queries above return, over views named
 # after the tables. They are written independently of the Spark operators
 # (islands instead of running sums, correlated lists instead of windows) and
@@ -299,6 +316,21 @@ SELECT actorid, filmid, year, count(*) AS row_count,
 FROM actor_films GROUP BY actorid, filmid, year
 HAVING count(*) > 1 OR actorid IS NULL OR filmid IS NULL OR year IS NULL"""
 
+ACTOR_SEPARATION_SQL = """
+WITH RECURSIVE casts AS (SELECT DISTINCT actorid, filmid FROM actor_films WHERE actorid IS NOT NULL AND filmid IS NOT NULL),
+links AS (SELECT DISTINCT a.actorid, b.actorid AS costar FROM casts a JOIN casts b ON a.filmid = b.filmid AND a.actorid <> b.actorid),
+centre AS (
+    SELECT actorid FROM actor_films WHERE actorid IS NOT NULL GROUP BY actorid ORDER BY count(DISTINCT filmid) DESC, actorid LIMIT 1
+),
+steps(actorid, distance) USING KEY (actorid) AS (
+    SELECT actorid, 0 FROM centre
+    UNION
+    SELECT l.costar, min(s.distance) + 1 FROM steps s JOIN links l ON l.actorid = s.actorid
+    WHERE l.costar NOT IN (SELECT actorid FROM recurring.steps) GROUP BY l.costar
+)
+SELECT a.actorid, (SELECT count(*) FROM links l WHERE l.actorid = a.actorid) AS costars, s.distance
+FROM (SELECT DISTINCT actorid FROM actor_films WHERE actorid IS NOT NULL) a LEFT JOIN steps s ON s.actorid = a.actorid"""
+
 QUALITY_CLASS_DOMAIN_VIOLATIONS_SQL = (
     "WITH "
     + YEAR_STATES_CTE
