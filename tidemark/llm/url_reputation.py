@@ -60,11 +60,15 @@ def join_dealt(rows: DataFrame, details: DataFrame, key: str, by: list[str], how
     return dealt.join(copies, [key, "piece"], how).drop("piece")
 
 
-def longest_paragraph(paragraphs: Column) -> Column:
-    """Hash of the letters and digits of the longest paragraph; null if it is short."""
+def longest_paragraph(paragraphs: Column, none: int) -> Column:
+    """Hash of the letters and digits of the longest paragraph, or ``none`` if it is short or there is none.
+
+    Never null: Spark would compute a column that can be null once more, to filter by it before a join.
+    """
     letters = F.transform(paragraphs, lambda p: F.regexp_replace(p, r"&(#?\w+;)?|[^\p{L}\p{N}&]+", ""))
-    longest = F.array_max(F.transform(letters, lambda p: F.struct(F.length(p).alias("n"), F.xxhash64(p).alias("hash"))))
-    return F.when(longest["n"] >= LEAST_LETTERS, longest["hash"])
+    known = lambda p: F.when(F.length(p) >= LEAST_LETTERS, F.xxhash64(p)).otherwise(none)
+    longest = F.array_max(F.transform(letters, lambda p: F.struct(F.length(p).alias("n"), known(p).alias("hash"))))
+    return F.coalesce(longest["hash"], F.lit(none).cast("long"))
 
 
 def outcomes_by_text(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -77,11 +81,11 @@ def outcomes_by_text(pages: DataFrame, documents: DataFrame, labels: DataFrame)
     """
     shown = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>", "<p>")
     shown = F.regexp_replace(shown, r"(?i)</?(a|abbr|b|code|em|font|i|mark|s|small|span|strong|sub|sup|u)(\s[^<>]*)?>", "")
-    on_pages = pages.select("url", longest_paragraph(F.split(shown, r"<[^<>]*>")).alias("same"))
-    texts = documents.select("doc_id", longest_paragraph(F.split("text", "\n")).alias("same"))  # no text is shuffled
-    known = texts.join(labels.select("doc_id", "bad"), "doc_id").where("same is not null and bad is not null")
+    on_pages = pages.select("url", longest_paragraph(F.split(shown, r"<[^<>]*>"), none=0).alias("same"))
+    texts = documents.select("doc_id", longest_paragraph(F.split("text", "\n"), none=1).alias("same"))  # no text is shuffled
+    known = texts.join(labels.select("doc_id", "bad"), "doc_id").where("bad is not null")
     known = known.groupBy("same").agg((F.avg(F.col("bad").cast("double")) > 0.5).cast("int").alias("bad"))
-    return join_dealt(on_pages.where("same is not null"), known, "same", ["url"], "inner").select("url", "bad")
+    return join_dealt(on_pages, known, "same", ["url"], "inner").select("url", "bad")
 
 
 def strength(shares: DataFrame) -> float:
