@@ -55,6 +55,12 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling job has written itself in this run; nothing happens if it is gone."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def staged(df: DataFrame, name: str, keys: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``df`` written to a new folder and read back, for a table that is published once all of it is there.
@@ -71,8 +77,7 @@ def staged(df: DataFrame, name: str, keys: Sequence[str] = ()) -> Iterator[DataF
             raise KeyViolation(f"{name}: duplicate or null keys {list(keys)}; nothing was published")
         yield rows
     finally:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(spark, folder)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) -> None:

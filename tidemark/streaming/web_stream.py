@@ -12,8 +12,10 @@ Two shapes:
   arrival 48 hours after the day's end. Replaying a micro-batch after a
   restart rewrites the same landing partitions and the same derived
   partitions, so nothing is lost or counted twice. The landing table is the
-  only state; derived outputs read just the partitions of the days they
-  close.
+  only state. Derived outputs read just the partitions of the days they
+  close, and these are removed afterwards, so it holds open days only. What an
+  earlier run has landed is left alone and no longer read once its day is
+  closed; an expiry rule of the storage can remove it.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import events as E
 from tidemark.plans import web_jobs
-from tidemark.plans.state import PeriodTable, read_stored, write_partitions
+from tidemark.plans.state import PeriodTable, read_stored, remove_folder, write_partitions
 from tidemark.sources.ingest import split_quarantine
 from tidemark.sources.schemas import WEB_EVENTS
 
@@ -80,8 +82,8 @@ CloseRange = Callable[[DataFrame, dt.date, dt.date], None]
 class DayCloser:
     """Lands on-time events and closes complete days in order with ``close``.
 
-    ``root`` holds the landing table, a clock of the latest arrival per
-    batch and the derived tables' folders. ``close`` receives the landed
+    ``root`` holds the landing table, a clock with the latest arrival so
+    far and the derived tables' folders. ``close`` receives the landed
     events of the days being closed and must replace those days' outputs, so
     closing them again changes nothing; ``closed`` returns the last closed day.
     """
@@ -93,17 +95,38 @@ class DayCloser:
         self.clock = f"{self.root}/clock"
         self.close = close
         self.closed = closed
+        self.first_batch: int | None = None  # of this run; batches from here on were landed by it
 
     def landed(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.landing).parquet(self.landing)
+        """Landed events with their ``event_date`` and ``batch_id``; no rows if none are left."""
+        columns = T.StructType([*WEB_EVENTS, T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())])
+        stored = read_stored(self.spark, self.landing)
+        return self.spark.createDataFrame([], columns) if stored is None else stored.select(*columns.fieldNames())
 
     def _landed_bounds(self) -> tuple[dt.date | None, dt.date | None]:
-        landed = read_stored(self.spark, self.landing)
-        return (None, None) if landed is None else tuple(landed.select(F.min("event_date"), F.max("event_date")).first())
+        return tuple(self.landed().select(F.min("event_date"), F.max("event_date")).first())
+
+    def _latest_arrival(self) -> dt.datetime | None:
+        return _last_value(self.spark, self.clock, "max_received")()
+
+    def _advance_clock(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the latest arrival up to this batch, then remove that of the batch before."""
+        seen = [t for t in (batch.select(F.max("received_at")).first()[0], self._latest_arrival()) if t]
+        write_partitions(self.spark.createDataFrame([(batch_id, max(seen, default=None))], CLOCK), self.clock, ["batch_id"])
+        if batch_id > self.first_batch:
+            remove_folder(self.spark, f"{self.clock}/batch_id={batch_id - 1}")
+
+    def _remove_landed(self, first: dt.date, last: dt.date) -> None:
+        """Remove what this run has landed for closed days."""
+        if self.first_batch is None:
+            return
+        mine = self.landed().filter(F.col("event_date").between(F.lit(first), F.lit(last)) & (F.col("batch_id") >= self.first_batch))
+        for day, batch_id in mine.select("event_date", "batch_id").distinct().collect():  # names of partitions, no events
+            remove_folder(self.spark, f"{self.landing}/event_date={day}/batch_id={batch_id}")
 
     def _horizon(self) -> dt.date | None:
         """Last day that no on-time event can still reach, given the latest arrival seen."""
-        latest = _last_value(self.spark, self.clock, "max_received")()
+        latest = self._latest_arrival()
         return None if latest is None else (latest - LATENESS).date() - ONE_DAY
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -112,12 +135,13 @@ class DayCloser:
         The batch is read by two writes, so it is persisted for their
         duration; a lost executor's blocks are recomputed from the source.
         """
+        if self.first_batch is None:
+            self.first_batch = batch_id
         batch = batch.persist()
         try:
             accepted = on_time(batch).withColumn("event_date", F.to_date("event_time")).withColumn("batch_id", F.lit(batch_id))
             write_partitions(accepted, self.landing, ["event_date", "batch_id"])
-            latest = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), F.max("received_at").alias("max_received"))
-            write_partitions(latest, self.clock, ["batch_id"])
+            self._advance_clock(batch, batch_id)
         finally:
             batch.unpersist()
         self.close_through(self._horizon())
@@ -133,6 +157,7 @@ class DayCloser:
             return
         days = self.landed().filter(F.col("event_date").between(F.lit(first), F.lit(through)))
         self.close(days.select(*WEB_EVENTS.fieldNames()), first, through)
+        self._remove_landed(first, through)
 
     def start(self, source: str, files_per_trigger: int | None = None, available_now: bool = True):
         """Start the stream; ``available_now`` processes what is there and stops."""
