@@ -59,3 +59,10 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert west == east
+
+
+@pytest.mark.parametrize("query", [web_queries.host_daily_unique_visitors_approx], ids=lambda q: q.__name__)
+def test_visitor_sketches_grow_with_the_visitors(spark, sf001, query):
+    plan = _plan(query(spark, sf001))
+    assert "hll_sketch_agg" in plan
+    assert "approx_count_distinct" not in plan  # holds all registers for every host and period from the start

@@ -1,14 +1,17 @@
 """Approximate distinct counts, quantiles and heavy hitters.
 
-All use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
+All use Spark's mergeable sketches (HyperLogLog for distinct counts,
 Greenwald-Khanna for quantiles), which aggregate partially on each executor
-and merge after the shuffle, so memory per group is fixed whatever the
-group's size.
+and merge after the shuffle, so memory per group is bounded whatever the
+group's size. A distinct-count sketch of few visitors only lists them, so that
+many small groups take little memory too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil, log2
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.actors import actor_year_scores
@@ -20,10 +23,16 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct(column: str, rsd: float) -> Column:
+    """Estimated distinct non-null values, from a sketch with as many registers as ``rsd`` takes."""
+    sketch = F.hll_sketch_agg(F.col(column).cast("string"), ceil(2 * log2(1.04 / rsd)))
+    return F.hll_sketch_estimate(sketch)
+
+
 def host_daily_unique_visitors_approx(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per (host, activity_date) with a key: estimated distinct key visitors."""
     return key_visitors(events).groupBy("host", "activity_date").agg(
-        F.approx_count_distinct("visitor", rsd).alias("approx_visitors")
+        _distinct("visitor", rsd).alias("approx_visitors")
     )
 
 
