@@ -61,7 +61,7 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
     assert west == east
 
 
-@pytest.mark.parametrize("query", [web_queries.host_daily_unique_visitors_approx], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [web_queries.host_daily_unique_visitors_approx, web_queries.host_monthly_unique_visitors_approx], ids=lambda q: q.__name__)
 def test_visitor_sketches_grow_with_the_visitors(spark, sf001, query):
     plan = _plan(query(spark, sf001))
     assert "hll_sketch_agg" in plan
