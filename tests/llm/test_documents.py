@@ -3,11 +3,12 @@
 import hashlib
 import os
 import random
+from array import array
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tidemark.llm import decontaminate, encoding, licenses, quality, repeats, simhash, token_counts
 
@@ -171,6 +172,28 @@ def test_tokens_as_the_library_gives_them(odd_rows):
     assert encoding.encode_texts(empty(odd_rows), path).count() == token_counts.count_tokens(empty(odd_rows), words, 9).count() == 0
 
 
+def test_few_borders_are_tried_where_the_longest_tokens_fit(tmp_path):
+    merges = [("a", "b"), ("c", "d"), ("ab", "cd")]
+    tokens = {t: i for i, t in enumerate(["a", "b", "c", "d", *map("".join, merges)])}
+    path = str(tmp_path / "tokens.json")
+    library = Tokenizer(models.BPE(tokens, merges))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.save(path)
+    encoder = encoding.Encoder(path)
+    for word in ("abcdabcd", "abcdcdab", "bcdabca"):
+        encoder.forget()
+        ids = library.encode(word).ids
+        assert array("I", encoder.encode_word(word)).tolist() == ids
+        assert len(encoder.borders) < len(ids)
+
+
+def test_decoding_needs_no_merges(tmp_path, monkeypatch):
+    path = str(tmp_path / "tokens.json")
+    Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")])).save(path)
+    monkeypatch.setattr(encoding, "Vocabulary", None)
+    assert encoding.decode([2, 0], path) == "aba"
+
+
 def test_benchmark_passages_with_other_values(spark, odd_rows):
     question = "Alice bought 12 apples for 3 dollars each at the market in Paris. How many dollars did Alice pay for all the apples?"
     changed = question.replace("Alice", "Maria").replace("12", "15").replace("Paris", "Rome").replace("dollars", "euros")
