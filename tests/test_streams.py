@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.events import daily_host_metrics
 from tidemark.plans import device_queries as DQ
 from tidemark.plans import web_queries as WQ
+from tidemark.sources.schemas import WEB_EVENTS
 from tidemark.streaming import web_stream as S
 from tests.compare import assert_same, canonical
 
@@ -108,3 +109,43 @@ def test_restarted_stream_equals_a_query_over_all_on_time_events(spark, sf0001,
     assert_same(result(), tables, sql)
     assert closer.landed().filter(F.col("batch_id") >= closer.first_batch).isEmpty()
     assert len([f for f in os.listdir(closer.clock) if f.startswith("batch_id=")]) <= 2
+
+
+def _two_days(spark):
+    """Made-up events of two days, spread over four files."""
+    at = F.timestamp_seconds(F.lit(1672531200) + F.col("id") * 40).cast("timestamp_ntz")
+    known = {"url": F.concat(F.lit("/"), F.sha2(F.col("id").cast("string"), 256)), "host": F.lit("example.org"), "event_time": at, "received_at": at}
+    rows = spark.range(4320).repartition(4)
+    return rows.select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in WEB_EVENTS))
+
+
+def _files(folder):
+    return [len([f for f in names if f.endswith(".parquet")]) for at, dirs, names in os.walk(folder) if not dirs and "event_date=" in at]
+
+
+@pytest.mark.parametrize("stream", ["ingest"])
+def test_small_days_are_written_by_one_task_each(spark, scratch, stream):
+    source = f"{scratch}/arrivals"
+    _two_days(spark).write.parquet(source)
+    if stream == "ingest":
+        for q in S.start_ingest(spark, source, f"{scratch}/rows", f"{scratch}/bad", f"{scratch}/ckpt"):
+            q.awaitTermination()
+        written = f"{scratch}/rows"
+    else:
+        closer, _ = S.dedup_closer(spark, scratch)
+        closer.start(source).awaitTermination()
+        written = closer.landing
+    assert _files(written) == [1, 1]
+    assert spark.read.parquet(written).count() == 4320
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20k")
+    try:
+        day = S.by_day(_two_days(spark).withColumn("event_date", F.lit("2023-01-01").cast("date")))
+        day.write.partitionBy("event_date").parquet(f"{scratch}/day")
+    finally:
+        spark.conf.set(name, before)
+    assert _files(f"{scratch}/day")[0] > 1

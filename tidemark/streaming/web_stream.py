@@ -51,11 +51,20 @@ def read_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     return reader.parquet(source)
 
 
+def by_day(events: DataFrame) -> DataFrame:
+    """``events`` dealt out by ``event_date``, in tasks of limited size.
+
+    Writing to daily partitions sorts the rows of each task. Spark splits large days and joins
+    small ones, so a task has as much to sort in a large batch as in a small one, and a day gets few files.
+    """
+    return events.hint("rebalance", "event_date")
+
+
 def start_ingest(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, files_per_trigger=None):
     """Start the ingest streams; returns the two running queries (rows, quarantine)."""
     good, bad = split_quarantine(read_stream(spark, source, files_per_trigger), [("missing event_time", F.col("event_time").isNotNull())])
     rows = (
-        good.withColumn("event_date", F.to_date("event_time"))
+        by_day(good.withColumn("event_date", F.to_date("event_time")))
         .writeStream.format("parquet")
         .partitionBy("event_date")
         .option("path", table)
