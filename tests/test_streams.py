@@ -123,7 +123,7 @@ def _files(folder):
     return [len([f for f in names if f.endswith(".parquet")]) for at, dirs, names in os.walk(folder) if not dirs and "event_date=" in at]
 
 
-@pytest.mark.parametrize("stream", ["ingest"])
+@pytest.mark.parametrize("stream", ["ingest", "closer"])
 def test_small_days_are_written_by_one_task_each(spark, scratch, stream):
     source = f"{scratch}/arrivals"
     _two_days(spark).write.parquet(source)

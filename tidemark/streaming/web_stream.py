@@ -141,18 +141,13 @@ class DayCloser:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch body: land the batch, record its latest arrival, close complete days.
 
-        The batch is read by two writes, so it is persisted for their
-        duration; a lost executor's blocks are recomputed from the source.
+        The source is read twice, which takes less time and memory than keeping a large batch.
         """
         if self.first_batch is None:
             self.first_batch = batch_id
-        batch = batch.persist()
-        try:
-            accepted = on_time(batch).withColumn("event_date", F.to_date("event_time")).withColumn("batch_id", F.lit(batch_id))
-            write_partitions(accepted, self.landing, ["event_date", "batch_id"])
-            self._advance_clock(batch, batch_id)
-        finally:
-            batch.unpersist()
+        accepted = on_time(batch).withColumn("event_date", F.to_date("event_time")).withColumn("batch_id", F.lit(batch_id))
+        write_partitions(by_day(accepted), self.landing, ["event_date", "batch_id"])
+        self._advance_clock(batch, batch_id)
         self.close_through(self._horizon())
 
     def close_through(self, through: dt.date | None) -> None:
