@@ -12,6 +12,7 @@ from tidemark.plans import actor_jobs, ingest_jobs, web_jobs
 from tidemark.plans.state import KeyViolation, MissingState
 from tidemark.sources.tables import SchemaMismatch
 from tests.compare import canonical
+from tests.test_streams import _files, _two_days
 
 
 def _rows(df):
@@ -85,6 +86,13 @@ def test_reduced_store_day_loads_rerun_and_catch_up(spark, sf001, scratch):
         web_jobs.ReducedStore(spark, f"{scratch}/other").load_day(events, "2023-01-05", "hit_array")
 
 
+def test_loaded_days_are_written_by_one_task_each(spark, scratch):
+    _two_days(spark).write.parquet(f"{scratch}/source")
+    out = ingest_jobs.run_web_events_ingest(spark, f"{scratch}/source", f"{scratch}/table", f"{scratch}/rejects")
+    assert _files(f"{scratch}/table") == [1, 1]
+    assert out.count() == 4320
+
+
 def test_ingest_rejects_wrong_types_and_is_repeatable(spark, sf001, scratch):
     src = os.path.join(sf001, "actor_films.parquet")
     out = ingest_jobs.run_actor_films_ingest(spark, src, f"{scratch}/films", f"{scratch}/quarantine")

@@ -33,8 +33,12 @@ def ingest(good: DataFrame, bad: DataFrame, table_path: str, quarantine_path: st
 
     Both are partitioned by ``load_id``, which ``load`` names, the table also by ``partition_by``. So
     other loads keep their rows, also of the same dates, and repeating a load replaces its own.
+
+    Writing sorts the rows of each task by partition. So they are first dealt out by ``partition_by``, in tasks
+    of limited size: Spark splits large partitions and joins small ones.
     """
-    for rows, path, columns in ((good, table_path, partition_by), (bad, quarantine_path, ())):
+    dealt = good.hint("rebalance", *partition_by)
+    for rows, path, columns in ((dealt, table_path, partition_by), (bad, quarantine_path, ())):
         written = rows.withColumn("load_id", F.lit(load)).write.mode("overwrite")
         written.option("partitionOverwriteMode", "dynamic").partitionBy("load_id", *columns).parquet(path)
 
