@@ -6,6 +6,7 @@ import random
 from array import array
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -192,6 +193,10 @@ def test_decoding_needs_no_merges(tmp_path, monkeypatch):
     Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")])).save(path)
     monkeypatch.setattr(encoding, "Vocabulary", None)
     assert encoding.decode([2, 0], path) == "aba"
+    lists = pa.array([[0], [2, 0], None, [], [1]], pa.list_(pa.int32()))
+    assert encoding.decode_lists(lists.slice(1), path).to_pylist() == ["aba", None, "", "b"]
+    with pytest.raises((KeyError, IndexError)):
+        encoding.decode([3], path)
 
 
 def test_benchmark_passages_with_other_values(spark, odd_rows):
