@@ -83,6 +83,18 @@ def test_anchors_with_many_surroundings(spark, monkeypatch):
     assert removed(df) == by_brute_force(texts)
 
 
+def test_anchors_that_occur_once_are_dropped_early(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(repeats, "stored", lambda df, name, write=repeats.stored: kept.setdefault(name, write(df, name)))
+    shared = prose(80, 90)
+    texts = [prose(81, 900), f"{prose(82, 900)}{shared}", f"{shared}{prose(83, 900)}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert removed(df) == by_brute_force(texts)
+    places = Counter(r["piece"] for r in kept["shared-anchors"].collect())
+    assert places and min(places.values()) > 1
+    assert kept["anchors"].select(F.sum(F.size("a.piece"))).first()[0] > 5 * sum(places.values())
+
+
 def test_repeats_in_odd_rows(odd_rows):
     cut = repeats.cut_repeats(odd_rows)
     assert cut.columns == odd_rows.columns and cut.count() == odd_rows.count()
