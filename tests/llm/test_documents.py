@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tidemark.llm import decontaminate, encoding, licenses, quality, repeats, simhash, token_counts
+from tidemark.llm.shared import row_function
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 
@@ -102,6 +103,24 @@ def test_repeats_in_odd_rows(odd_rows):
     assert repeats.cut_repeats(empty(odd_rows)).count() == 0
 
 
+def test_few_results_are_held_as_python_objects(spark):
+    held = [0]
+
+    class Result(tuple):
+        def __del__(self):
+            held[0] -= 1
+
+    def counted(number):
+        held[0] += 1
+        return Result((number, held[0]))
+
+    apply = row_function(counted, "number long, held long").func
+    found = apply(pa.array(range(5001)))
+    assert found.field("number").to_pylist() == list(range(5001))
+    assert max(found.field("held").to_pylist()) < 1000
+    assert len(apply(pa.array([], pa.int64()))) == 0
+
+
 def test_trie_join_links_all_close_fingerprints():
     import numpy as np
 
